@@ -11,11 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from functools import reduce
+
+from pyspark.sql import functions as F
+
 from petstar.plans import marts as M
 from petstar.plans import reports as R
 from petstar.plans import star as S
+from petstar.plans.ingest import raw_from_csv_lines
 from petstar.sinks.tables import CatalogTarget
-from petstar.sources.tables import StarTables, read_table
+from petstar.sources.tables import STAR_TABLES, StarTables, read_table
 
 WAREHOUSE_SUBDIR = "petstar"
 
@@ -38,6 +43,17 @@ def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return output_target(spark).write(df, name)
 
 
+# CSV exports -> raw rows ---------------------------------------------------------
+
+def raw_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the CSV export lines and publish them as the raw sale table.
+
+    A malformed record fails the write, and the raw table published before stays.
+    """
+    raw = raw_from_csv_lines(read_table(spark, data_dir, "csv_lines"))
+    return _publish(spark, raw, "raw_mock_data")
+
+
 # Raw rows -> star -------------------------------------------------------------
 
 def typed_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,3 +210,42 @@ def rating_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.most_reviewed_products(_star(spark, data_dir))
+
+
+# Checks and whole runs ----------------------------------------------------------------
+
+def _count_rows(df: DataFrame, name: str) -> DataFrame:
+    """One row (name, count); an empty input still gives its row with 0."""
+    return df.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("table_name"), F.col("row_count").cast("bigint").alias("row_count")
+    )
+
+
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the raw table, the star tables and the six marts built from the star."""
+    star = _star(spark, data_dir)
+    tables = {"raw_mock_data": _raw(spark, data_dir)}
+    checked = ("fact_sales", "dim_customer", "dim_product", "dim_store", "dim_seller", "dim_supplier", "dim_date")
+    tables.update({name: getattr(star, name) for name in checked})
+    tables.update(M.all_marts(star))
+    return reduce(DataFrame.unionByName, [_count_rows(df, name) for name, df in tables.items()])
+
+
+def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV lines -> raw table -> star -> marts, each stage reading the one before it
+    as published; one row per written table with its stage and size.
+
+    Every table is published only after it is written whole, so a stop part-way
+    leaves the earlier versions in place and a rerun starts again from the lines.
+    """
+    target = output_target(spark)
+    raw = target.write(raw_from_csv_lines(read_table(spark, data_dir, "csv_lines")), "raw_mock_data")
+    star_counts = S.run_star_job(raw, target)
+    star = StarTables.from_mapping({name: target.read(spark, name) for name in STAR_TABLES})
+    mart_counts = M.run_marts_job(star, target)
+    return (
+        _count_rows(raw, "raw_mock_data")
+        .select(F.lit("raw").alias("stage"), "table_name", "row_count")
+        .unionByName(star_counts.select(F.lit("star").alias("stage"), "table_name", "row_count"))
+        .unionByName(mart_counts.select(F.lit("mart").alias("stage"), "table_name", "row_count"))
+    )
