@@ -101,3 +101,26 @@ def top_n_with_dense_rank(
     # At most n rows: the window runs over a bounded, already small set.
     w = Window.orderBy(*[k.expr() for k in keys])
     return top.withColumn(rank_col, F.dense_rank().over(w).cast("int"))
+
+
+def ntile_global(df: DataFrame, keys: Sequence[SortKey], unique_col: str, n: int, tile_col: str) -> DataFrame:
+    """Add ``tile_col``: ``ntile(n)`` over all rows in (keys, unique_col) order.
+
+    Rows with a NULL first sort column get a NULL tile and do not count. The row
+    number is the global dense rank over the sort keys plus a unique tie-breaker, so
+    no single task sees all rows; tile sizes differ by at most one, larger first.
+    """
+    measure = keys[0].column
+    present = df.where(F.col(measure).isNotNull())
+    numbered = dense_rank_global(present, [*keys, SortKey(unique_col, descending=False)], "_rn")
+    total = present.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
+    # One-row aggregate: broadcasting it is bounded.
+    j = numbered.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    q = F.floor(F.col("_total") / n)
+    r = F.col("_total") % n
+    big = r * (q + 1)
+    rn = F.col("_rn")
+    tile = F.when(rn <= big, F.floor((rn - 1) / (q + 1)) + 1).otherwise(F.floor((rn - big - 1) / q) + r + 1)
+    tiled = j.select(*[F.col(c) for c in df.columns], tile.cast("int").alias(tile_col))
+    missing = df.where(F.col(measure).isNull()).withColumn(tile_col, F.lit(None).cast("int"))
+    return tiled.unionByName(missing)

@@ -8,11 +8,15 @@ the join is null-safe so a NULL group keeps its own total.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def attach_group_total(df: DataFrame, group_col: str, value: Column, total_col: str) -> DataFrame:
-    totals = df.groupBy(group_col).agg(F.sum(value).alias(total_col))
-    t = totals.withColumnRenamed(group_col, "_g")
-    return df.join(t, df[group_col].eqNullSafe(t["_g"]), "left").drop("_g")
+def attach_group_total(df: DataFrame, group_cols: str | Sequence[str], value: Column, total_col: str) -> DataFrame:
+    groups = [group_cols] if isinstance(group_cols, str) else list(group_cols)
+    totals = df.groupBy(*groups).agg(F.sum(value).alias(total_col))
+    t = totals.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], total_col)
+    cond = [df[g].eqNullSafe(t[f"_g{i}"]) for i, g in enumerate(groups)]
+    return df.join(t, cond, "left").drop(*[f"_g{i}" for i in range(len(groups))])

@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import functions as F
 
+from petstar.plans import analyses as A
 from petstar.plans import marts as M
 from petstar.plans import reports as R
 from petstar.plans import star as S
@@ -249,3 +250,53 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(star_counts.select(F.lit("star").alias("stage"), "table_name", "row_count"))
         .unionByName(mart_counts.select(F.lit("mart").alias("stage"), "table_name", "row_count"))
     )
+
+
+# Further analyses -----------------------------------------------------------------
+
+def mart_seller_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _publish(spark, A.mart_seller_sales(_star(spark, data_dir)), "mart_seller_sales")
+
+
+def category_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.category_month_revenue(_star(spark, data_dir))
+
+
+def store_month_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.store_month_running_revenue(_star(spark, data_dir))
+
+
+def cross_border_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.cross_border_sales(_star(spark, data_dir))
+
+
+def pet_type_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.pet_type_category_affinity(_star(spark, data_dir))
+
+
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.customer_rfm(_star(spark, data_dir))
+
+
+def top3_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.top3_products_per_category(_star(spark, data_dir))
+
+
+def price_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.price_deviation(_star(spark, data_dir))
+
+
+def sale_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.sale_total_mismatch(_star(spark, data_dir))
+
+
+def sales_outside_product_life(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.sales_outside_product_life(_star(spark, data_dir))
+
+
+def store_location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.store_location_rollup(_star(spark, data_dir))
+
+
+def daily_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.daily_running_revenue(_star(spark, data_dir))
