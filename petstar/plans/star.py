@@ -79,102 +79,102 @@ def _dimension(raw: DataFrame, key_name: str, key: Column, attrs: dict[str, Colu
     return one_row_per_key(rows, key_name, list(attrs), order)
 
 
+def customer_columns() -> dict[str, Column]:
+    """Cleaned attributes of dim_customer, by output name, from one raw row."""
+    return {
+        "source_customer_id": clean_text("sale_customer_id"),
+        "first_name": clean_text("customer_first_name"),
+        "last_name": clean_text("customer_last_name"),
+        "customer_age_int": parse_int("customer_age"),
+        "email": clean_text("customer_email"),
+        "country": clean_text("customer_country"),
+        "postal_code": clean_text("customer_postal_code"),
+        "pet_type": clean_text("customer_pet_type"),
+        "pet_name": clean_text("customer_pet_name"),
+        "pet_breed": clean_text("customer_pet_breed"),
+    }
+
+
 def build_dim_customer(raw: DataFrame) -> DataFrame:
-    return _dimension(
-        raw,
-        "customer_key",
-        hash_key(CUSTOMER_KEY_PARTS),
-        {
-            "source_customer_id": clean_text("sale_customer_id"),
-            "first_name": clean_text("customer_first_name"),
-            "last_name": clean_text("customer_last_name"),
-            "customer_age_int": parse_int("customer_age"),
-            "email": clean_text("customer_email"),
-            "country": clean_text("customer_country"),
-            "postal_code": clean_text("customer_postal_code"),
-            "pet_type": clean_text("customer_pet_type"),
-            "pet_name": clean_text("customer_pet_name"),
-            "pet_breed": clean_text("customer_pet_breed"),
-        },
-    )
+    return _dimension(raw, "customer_key", hash_key(CUSTOMER_KEY_PARTS), customer_columns())
+
+
+def seller_columns() -> dict[str, Column]:
+    """Cleaned attributes of dim_seller, by output name, from one raw row."""
+    return {
+        "source_seller_id": clean_text("sale_seller_id"),
+        "first_name": clean_text("seller_first_name"),
+        "last_name": clean_text("seller_last_name"),
+        "email": clean_text("seller_email"),
+        "country": clean_text("seller_country"),
+        "postal_code": clean_text("seller_postal_code"),
+    }
 
 
 def build_dim_seller(raw: DataFrame) -> DataFrame:
-    return _dimension(
-        raw,
-        "seller_key",
-        hash_key(SELLER_KEY_PARTS),
-        {
-            "source_seller_id": clean_text("sale_seller_id"),
-            "first_name": clean_text("seller_first_name"),
-            "last_name": clean_text("seller_last_name"),
-            "email": clean_text("seller_email"),
-            "country": clean_text("seller_country"),
-            "postal_code": clean_text("seller_postal_code"),
-        },
-    )
+    return _dimension(raw, "seller_key", hash_key(SELLER_KEY_PARTS), seller_columns())
+
+
+def supplier_columns() -> dict[str, Column]:
+    """Cleaned attributes of dim_supplier, by output name, from one raw row."""
+    return {
+        "supplier_name": clean_text("supplier_name"),
+        "contact": clean_text("supplier_contact"),
+        "email": clean_text("supplier_email"),
+        "phone": clean_text("supplier_phone"),
+        "address": clean_text("supplier_address"),
+        "city": clean_text("supplier_city"),
+        "country": clean_text("supplier_country"),
+    }
 
 
 def build_dim_supplier(raw: DataFrame) -> DataFrame:
-    return _dimension(
-        raw,
-        "supplier_key",
-        hash_key(SUPPLIER_KEY_PARTS),
-        {
-            "supplier_name": clean_text("supplier_name"),
-            "contact": clean_text("supplier_contact"),
-            "email": clean_text("supplier_email"),
-            "phone": clean_text("supplier_phone"),
-            "address": clean_text("supplier_address"),
-            "city": clean_text("supplier_city"),
-            "country": clean_text("supplier_country"),
-        },
-    )
+    return _dimension(raw, "supplier_key", hash_key(SUPPLIER_KEY_PARTS), supplier_columns())
+
+
+def product_columns() -> dict[str, Column]:
+    """Cleaned attributes of dim_product, by output name, from one raw row."""
+    return {
+        "supplier_key": hash_key(SUPPLIER_KEY_PARTS),
+        "source_product_id": clean_text("sale_product_id"),
+        "product_name": clean_text("product_name"),
+        "category": clean_text("product_category"),
+        "product_price_num": parse_double("product_price"),
+        "product_quantity_int": parse_int("product_quantity"),
+        "pet_category": clean_text("pet_category"),
+        "product_weight_num": parse_double("product_weight"),
+        "color": clean_text("product_color"),
+        "size": clean_text("product_size"),
+        "brand": clean_text("product_brand"),
+        "material": clean_text("product_material"),
+        "description": clean_text("product_description"),
+        "product_rating_num": parse_double("product_rating"),
+        "product_reviews_int": parse_int("product_reviews"),
+        "product_release_dt": parse_date("product_release_date"),
+        "product_expiry_dt": parse_date("product_expiry_date"),
+    }
 
 
 def build_dim_product(raw: DataFrame) -> DataFrame:
     """Product dimension; ``supplier_key`` is the surviving row's own supplier key."""
-    return _dimension(
-        raw,
-        "product_key",
-        hash_key(PRODUCT_KEY_PARTS),
-        {
-            "supplier_key": hash_key(SUPPLIER_KEY_PARTS),
-            "source_product_id": clean_text("sale_product_id"),
-            "product_name": clean_text("product_name"),
-            "category": clean_text("product_category"),
-            "product_price_num": parse_double("product_price"),
-            "product_quantity_int": parse_int("product_quantity"),
-            "pet_category": clean_text("pet_category"),
-            "product_weight_num": parse_double("product_weight"),
-            "color": clean_text("product_color"),
-            "size": clean_text("product_size"),
-            "brand": clean_text("product_brand"),
-            "material": clean_text("product_material"),
-            "description": clean_text("product_description"),
-            "product_rating_num": parse_double("product_rating"),
-            "product_reviews_int": parse_int("product_reviews"),
-            "product_release_dt": parse_date("product_release_date"),
-            "product_expiry_dt": parse_date("product_expiry_date"),
-        },
-    )
+    return _dimension(raw, "product_key", hash_key(PRODUCT_KEY_PARTS), product_columns())
+
+
+def store_columns() -> dict[str, Column]:
+    """Cleaned attributes of dim_store, by output name, from one raw row."""
+    return {
+        "store_name": clean_text("store_name"),
+        "location": clean_text("store_location"),
+        "city": clean_text("store_city"),
+        "state": clean_text("store_state"),
+        "country": clean_text("store_country"),
+        "phone": clean_text("store_phone"),
+        "email": clean_text("store_email"),
+    }
 
 
 def build_dim_store(raw: DataFrame) -> DataFrame:
-    return _dimension(
-        raw,
-        "store_key",
-        hash_key(STORE_KEY_PARTS),
-        {
-            "store_name": clean_text("store_name"),
-            "location": clean_text("store_location"),
-            "city": clean_text("store_city"),
-            "state": clean_text("store_state"),
-            "country": clean_text("store_country"),
-            "phone": clean_text("store_phone"),
-            "email": clean_text("store_email"),
-        },
-    )
+    return _dimension(raw, "store_key", hash_key(STORE_KEY_PARTS), store_columns())
 
 
 def build_dim_date(raw: DataFrame) -> DataFrame:

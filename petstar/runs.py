@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import functions as F
 
 from petstar.plans import analyses as A
+from petstar.plans import checks as C
 from petstar.plans import marts as M
 from petstar.plans import reports as R
 from petstar.plans import star as S
@@ -300,3 +301,29 @@ def store_location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.daily_running_revenue(_star(spark, data_dir))
+
+
+# Data checks ------------------------------------------------------------------------
+
+def raw_value_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.raw_value_quality(_raw(spark, data_dir))
+
+
+def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the clean raw rows (raw_clean) and the quarantined ones with their
+    failing columns (raw_quarantine); return the quarantined rows."""
+    clean, quarantined = C.raw_quarantine_split(_raw(spark, data_dir))
+    _publish(spark, clean, "raw_clean")
+    return _publish(spark, quarantined, "raw_quarantine")
+
+
+def raw_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.raw_duplicate_rows(_raw(spark, data_dir))
+
+
+def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.fact_orphan_keys(_star(spark, data_dir))
+
+
+def conflicting_entity_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.conflicting_entity_versions(_raw(spark, data_dir))
