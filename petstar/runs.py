@@ -21,6 +21,7 @@ from petstar.plans import marts as M
 from petstar.plans import reports as R
 from petstar.plans import star as S
 from petstar.plans.ingest import raw_from_csv_lines
+from petstar.sinks import exports as X
 from petstar.sinks.tables import CatalogTarget
 from petstar.sources.tables import STAR_TABLES, StarTables, read_table
 
@@ -33,6 +34,11 @@ def output_target(spark: SparkSession) -> CatalogTarget:
     return CatalogTarget(root=f"{root.rstrip('/')}/{WAREHOUSE_SUBDIR}")
 
 
+def export_root(spark: SparkSession) -> str:
+    """Folder for file exports: ``<spark.sql.warehouse.dir>/petstar/exports``."""
+    return f"{output_target(spark).root}/exports"
+
+
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_mock_data")
 
@@ -327,3 +333,38 @@ def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_entity_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.conflicting_entity_versions(_raw(spark, data_dir))
+
+
+# Exports --------------------------------------------------------------------------------
+
+def export_mart_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each mart as a folder of JSON lines (replacing the last export) and
+    return (mart_name, document) as read back from the folders."""
+    root = f"{export_root(spark)}/mart_documents"
+    parts = []
+    for name, mart in M.all_marts(_star(spark, data_dir)).items():
+        path = f"{root}/{name}"
+        X.mart_documents(mart).write.mode("overwrite").text(path)
+        parts.append(spark.read.text(path).select(F.lit(name).alias("mart_name"), F.col("value").alias("document")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def export_mart_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    marts = M.all_marts(_star(spark, data_dir))
+    records = reduce(DataFrame.unionByName, [X.mart_key_values(name, df) for name, df in marts.items()])
+    return _publish(spark, records, "mart_key_value")
+
+
+def export_sales_graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _publish(spark, X.graph_nodes(_star(spark, data_dir)), "sales_graph_nodes")
+
+
+def export_sales_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _publish(spark, X.graph_edges(_star(spark, data_dir).fact_sales), "sales_graph_edges")
+
+
+def export_wide_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write sales_wide partitioned by sale month; rows per written partition."""
+    wide = X.with_month_partition(M.sales_wide(_star(spark, data_dir)))
+    written = output_target(spark).write(wide, "sales_wide_by_month", partition_by=("partition_key",))
+    return written.groupBy("partition_key").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))

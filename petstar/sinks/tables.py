@@ -63,23 +63,32 @@ class CatalogTarget:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        self._point(df.sparkSession, name, path, bool(partition_by))
+        self._point(df, name, path, partition_by)
         return self.read(df.sparkSession, name)
 
-    def _point(self, spark: SparkSession, name: str, path: str, partitioned: bool) -> None:
+    def _point(self, df: DataFrame, name: str, path: str, partition_by: tuple[str, ...]) -> None:
+        spark = df.sparkSession
         table = self._qualified(name)
         catalog_impl = spark.conf.get("spark.sql.catalogImplementation", "in-memory")
         if catalog_impl == "hive" and spark.catalog.tableExists(table):
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-            if partitioned:
+            if partition_by:
                 spark.sql(f"MSCK REPAIR TABLE {table}")
             return
         # The in-memory catalog lives in this driver only; re-registering the external
         # table is the swap. Dropping an external table never touches its files.
         spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.catalog.createTable(table, path=path, source="parquet")
-        if partitioned:
-            spark.sql(f"MSCK REPAIR TABLE {table}")
+        if not partition_by:
+            spark.catalog.createTable(table, path=path, source="parquet")
+            return
+        # Declared schema, so partition values keep the written type instead of one
+        # guessed from folder names.
+        data_cols = [f for f in df.schema.fields if f.name not in partition_by]
+        part_cols = [df.schema[c] for c in partition_by]
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols + part_cols)
+        parts = ", ".join(f"`{c}`" for c in partition_by)
+        spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet PARTITIONED BY ({parts}) LOCATION '{path}'")
+        spark.sql(f"MSCK REPAIR TABLE {table}")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.table(self._qualified(name))
