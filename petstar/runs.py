@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import functions as F
 
 from petstar.plans import analyses as A
+from petstar.plans import approx as AP
 from petstar.plans import checks as C
 from petstar.plans import marts as M
 from petstar.plans import reports as R
@@ -368,3 +369,22 @@ def export_wide_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = X.with_month_partition(M.sales_wide(_star(spark, data_dir)))
     written = output_target(spark).write(wide, "sales_wide_by_month", partition_by=("partition_key",))
     return written.groupBy("partition_key").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+
+
+# Approximate reports --------------------------------------------------------------------
+
+
+def approx_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_customers_by_country(_star(spark, data_dir))
+
+
+def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_monthly_active_customers(_star(spark, data_dir))
+
+
+def approx_sale_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_sale_total_quantiles(_star(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_top_products(_star(spark, data_dir))
