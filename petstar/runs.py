@@ -23,6 +23,7 @@ from petstar.plans import reports as R
 from petstar.plans import star as S
 from petstar.plans.ingest import raw_from_csv_lines
 from petstar.sinks import exports as X
+from petstar.streaming import jobs as ST
 from petstar.sinks.tables import CatalogTarget
 from petstar.sources.tables import STAR_TABLES, StarTables, read_table
 
@@ -388,3 +389,37 @@ def approx_sale_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return AP.approx_top_products(_star(spark, data_dir))
+
+
+# Streams ------------------------------------------------------------------------------------
+# Each runs the stream over what the source holds (availableNow) from its checkpoint
+# and returns the result table; a second call resumes and adds nothing twice.
+
+def _table_stream(spark: SparkSession, data_dir: str, name: str) -> tuple[str, DataFrame]:
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    return path, ST.read_table_stream(spark, path, spark.read.parquet(path).schema)
+
+
+def streaming_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    source, raw = _table_stream(spark, data_dir, "raw_mock_data")
+    return ST.run_to_files(spark, "fact_sales", source, ST.fact_rows(raw))
+
+
+def streaming_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    source, sales = _table_stream(spark, data_dir, "fact_sales")
+    return ST.run_to_keyed_log(spark, "monthly_revenue", source, ST.monthly_revenue(sales), ("year", "month"))
+
+
+def streaming_store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    source, sales = _table_stream(spark, data_dir, "fact_sales")
+    return ST.run_to_keyed_log(spark, "store_daily_revenue", source, ST.store_daily_revenue(sales), ("store_key", "sale_dt"))
+
+
+def streaming_sale_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    source, sales = _table_stream(spark, data_dir, "fact_sales")
+    return ST.run_to_files(spark, "unique_sales", source, ST.unique_sales(sales))
+
+
+def streaming_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    source, sales = _table_stream(spark, data_dir, "fact_sales")
+    return ST.run_to_keyed_log(spark, "first_purchase", source, ST.first_purchases(sales), ("customer_key",))
