@@ -23,7 +23,7 @@ from petstar.functions.keys import (
 )
 from petstar.functions.parse import clean_text, parse_date, parse_double, parse_int
 from petstar.operators.dedup import one_row_per_key
-from petstar.sinks.tables import TableTarget
+from petstar.sinks.tables import TableTarget, write_counted
 from petstar.sources.schema import DATE_COLUMNS, DOUBLE_COLUMNS, INT_COLUMNS
 
 STAR_ORDER = (
@@ -240,13 +240,9 @@ def star_tables(raw: DataFrame) -> dict[str, DataFrame]:
 def run_star_job(raw: DataFrame, target: TableTarget) -> DataFrame:
     """Write the seven star tables (each replaced whole) and return their row counts.
 
-    The session time zone is pinned to UTC for the run. Counts are taken from the
-    written tables, which Parquet answers from file footers.
+    The session time zone is pinned to UTC for the run. Rows are counted as they
+    are written.
     """
     spark = raw.sparkSession
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    counts = []
-    for name, df in star_tables(raw).items():
-        written = target.write(df, name)
-        counts.append((name, written.count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    return write_counted(spark, star_tables(raw), target)

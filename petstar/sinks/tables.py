@@ -16,11 +16,13 @@ from __future__ import annotations
 
 import re
 import time
+from concurrent.futures import ThreadPoolExecutor
 import uuid
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -134,3 +136,27 @@ class JdbcTarget:
             return True
         except Exception:
             return False
+
+
+def write_counted(spark: SparkSession, tables: dict[str, DataFrame], target: TableTarget, parallel: bool = True) -> DataFrame:
+    """Write each table and return (table_name, row_count) of what was written.
+
+    Rows are counted while they are written (an observed metric of the write job),
+    so no table is read again to count it. The tables are independent, so their
+    write jobs are submitted together: small dimension jobs run beside the large
+    fact job instead of leaving cores idle between them.
+    """
+
+    def write_one(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
+        seen = Observation(f"rows_{name}")
+        target.write(df.observe(seen, F.count(F.lit(1)).alias("rows")), name)
+        return name, int(seen.get["rows"])
+
+    items = list(tables.items())
+    if parallel and len(items) > 1:
+        with ThreadPoolExecutor(max_workers=len(items)) as pool:
+            counts = list(pool.map(write_one, items))
+    else:
+        counts = [write_one(item) for item in items]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
