@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from petstar.plans import analyses as A
 from petstar.plans import approx as AP
 from petstar.plans import checks as C
+from petstar.plans import graph as G
 from petstar.plans import marts as M
 from petstar.plans import reports as R
 from petstar.plans import star as S
@@ -423,3 +424,13 @@ def streaming_sale_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     source, sales = _table_stream(spark, data_dir, "fact_sales")
     return ST.run_to_keyed_log(spark, "first_purchase", source, ST.first_purchases(sales), ("customer_key",))
+
+
+# Graph analyses ---------------------------------------------------------------------------
+
+def customer_store_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.customer_store_components(_star(spark, data_dir))
+
+
+def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.product_pagerank(_star(spark, data_dir))
