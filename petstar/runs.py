@@ -20,6 +20,7 @@ from petstar.plans import approx as AP
 from petstar.plans import checks as C
 from petstar.plans import graph as G
 from petstar.plans import marts as M
+from petstar.plans import models as MO
 from petstar.plans import reports as R
 from petstar.plans import star as S
 from petstar.plans.ingest import raw_from_csv_lines
@@ -434,3 +435,22 @@ def customer_store_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.product_pagerank(_star(spark, data_dir))
+
+
+# Statistical analyses ----------------------------------------------------------------------
+
+
+def sale_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MO.sale_anomaly_scores(_star(spark, data_dir))
+
+
+def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MO.monthly_revenue_forecast(_star(spark, data_dir))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MO.customer_segments(_star(spark, data_dir))
+
+
+def product_rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MO.product_rating_prediction(_star(spark, data_dir))
