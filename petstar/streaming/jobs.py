@@ -164,3 +164,64 @@ def run_to_keyed_log(spark: SparkSession, job: str, source: str, stream: DataFra
     log = KeyedLog(f"{base}/out", keys)
     upsert_keyed(stream, log, f"{base}/checkpoint")
     return log.current(spark, stream.schema)
+
+
+# Late arrivals ---------------------------------------------------------------------
+
+LATE_COLUMNS = "sale_key string, source_file string, source_row_id string, sale_dt date, arrival_batch bigint, watermark_dt date, days_behind int, is_late boolean"
+
+
+class LateSaleFlagger:
+    """Flags sales dated more than ``bound_days`` before the latest sale date seen
+    in earlier micro-batches (the stream's event-time watermark).
+
+    Spark's own watermark drops late rows from stateful operators; to flag rows
+    instead, the watermark is kept as a one-row progress record per micro-batch.
+    A replayed batch reads only the records of earlier batches and overwrites its
+    own output and record, so replays give the same flags.
+    """
+
+    def __init__(self, out_path: str, progress_path: str, bound_days: int = 31):
+        self.out_path = out_path
+        self.progress_path = progress_path
+        self.bound_days = bound_days
+
+    def _latest_before(self, spark: SparkSession, batch_id: int):
+        try:
+            progress = spark.read.parquet(self.progress_path)
+        except Exception:
+            return None
+        return progress.where(F.col("_batch") < batch_id).agg(F.max("latest_dt")).first()[0]
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        latest = self._latest_before(spark, batch_id)
+        watermark = F.date_sub(F.lit(latest), self.bound_days) if latest is not None else F.lit(None).cast("date")
+        flagged = batch.select(
+            "sale_key",
+            "source_file",
+            "source_row_id",
+            "sale_dt",
+            F.lit(batch_id).cast("bigint").alias("arrival_batch"),
+            watermark.alias("watermark_dt"),
+            F.datediff(F.lit(latest).cast("date"), F.col("sale_dt")).cast("int").alias("days_behind"),
+            F.coalesce(F.col("sale_dt") < watermark, F.lit(False)).alias("is_late"),
+        )
+        flagged.write.mode("overwrite").parquet(f"{self.out_path}/_batch={batch_id}")
+        batch_latest = batch.agg(F.max("sale_dt").alias("m")).first()["m"]
+        newest = max([d for d in (latest, batch_latest) if d is not None], default=None)
+        spark.createDataFrame([(newest,)], "latest_dt date").write.mode("overwrite").parquet(
+            f"{self.progress_path}/_batch={batch_id}"
+        )
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        try:
+            return spark.read.parquet(self.out_path).drop("_batch")
+        except Exception:
+            return spark.createDataFrame([], LATE_COLUMNS)
+
+
+def flag_late_sales(sales: DataFrame, flagger: LateSaleFlagger, checkpoint: str, available_now: bool = True, interval: str = "1 minute"):
+    """Run the late-sale flagger over a stream of sales."""
+    writer = sales.writeStream.option("checkpointLocation", checkpoint).foreachBatch(flagger.write_batch)
+    return _finish(_trigger(writer, available_now, interval).start(), available_now)
