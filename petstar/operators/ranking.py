@@ -1,6 +1,8 @@
-"""Global dense rank without a single-partition window.
+"""Global dense rank without an unbounded single-partition window.
 
-``Window.orderBy(...)`` with no partition moves every row into one task. Here the
+``Window.orderBy(...)`` with no partition moves every row into one task. The
+distinct sort tuples are counted first; up to ``SINGLE_TASK_TUPLES`` of them are
+ranked by one sorted window task (cheapest at that size). Beyond it, the
 distinct sort tuples are sorted with Spark's range-partitioned sort instead; inside
 each sorted partition ``monotonically_increasing_id`` numbers the tuples in order
 (partition index in the upper bits, position below), a tiny per-partition count
@@ -63,10 +65,33 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def dense_rank_global(df: DataFrame, keys: Sequence[SortKey], rank_col: str) -> DataFrame:
+# Up to this many distinct sort tuples are ranked by one sorted window task; the
+# count is taken on the materialised tuples before the choice, so the single task's
+# input is bounded by it. Larger inputs take the range-partitioned path.
+SINGLE_TASK_TUPLES = 1_000_000
+
+
+def dense_rank_global(
+    df: DataFrame, keys: Sequence[SortKey], rank_col: str, single_task_tuples: int = SINGLE_TASK_TUPLES
+) -> DataFrame:
     """Add ``rank_col`` (int): the dense rank of each row's sort tuple over all rows."""
     cols = [k.column for k in keys]
-    tuples = df.select(*cols).distinct()
+    tuples = materialize(df.select(*cols).distinct())
+    if tuples.count() <= single_task_tuples:
+        # Bounded by the count just taken: one task sorts at most that many tuples.
+        ranked = tuples.select(
+            *[F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)],
+            F.dense_rank().over(Window.orderBy(*[k.expr() for k in keys])).cast("int").alias(rank_col),
+        )
+    else:
+        ranked = _rank_sorted_partitions(tuples, keys, rank_col)
+    cond = [df[c].eqNullSafe(ranked[f"_k{i}"]) for i, c in enumerate(cols)]
+    return df.join(ranked, cond, "inner").select(*[df[c] for c in df.columns], ranked[rank_col])
+
+
+def _rank_sorted_partitions(tuples: DataFrame, keys: Sequence[SortKey], rank_col: str) -> DataFrame:
+    """Ranks of distinct tuples from a range-partitioned sort plus partition offsets."""
+    cols = [k.column for k in keys]
     numbered = materialize(
         tuples.orderBy(*[k.expr() for k in keys])
         .withColumn("_pos", F.monotonically_increasing_id())
@@ -79,12 +104,10 @@ def dense_rank_global(df: DataFrame, keys: Sequence[SortKey], rank_col: str) ->
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias("_offset"),
     )
     position = F.col("_pos").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    ranked = numbered.join(F.broadcast(offsets), "_part").select(
+    return numbered.join(F.broadcast(offsets), "_part").select(
         *[F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)],
         (F.col("_offset") + position + 1).cast("int").alias(rank_col),
     )
-    cond = [df[c].eqNullSafe(ranked[f"_k{i}"]) for i, c in enumerate(cols)]
-    return df.join(ranked, cond, "inner").select(*[df[c] for c in df.columns], ranked[rank_col])
 
 
 def top_n_with_dense_rank(
