@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from petstar.plans import analyses as A
 from petstar.plans import approx as AP
+from petstar.plans import baskets as B
 from petstar.plans import checks as C
 from petstar.plans import graph as G
 from petstar.plans import marts as M
@@ -437,6 +438,10 @@ def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.product_pagerank(_star(spark, data_dir))
 
 
+def product_co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.product_co_purchase_pairs(_star(spark, data_dir))
+
+
 # Statistical analyses ----------------------------------------------------------------------
 
 
