@@ -14,6 +14,8 @@ from petstar.operators.lineage import LineageCutter
 from petstar.operators.ranking import SortKey, dense_rank_global
 from petstar.sources.tables import StarTables
 
+# PageRank rounds allowed before giving up; with damping 0.85 the error shrinks
+# by at least 0.85 per round, so 1e-10 is reached in under 200.
 MAX_ROUNDS = 1000
 
 
@@ -24,13 +26,14 @@ def customer_store_components(star: StarTables) -> DataFrame:
     smallest label among its stores, a store the smallest among its customers,
     until no label changes. Labels start as store ids, so the fixed point labels a
     component with its smallest store id. Rounds are bounded by the component
-    diameter; each round's labels are materialised to keep the plan flat.
+    diameter and labels only decrease, so the loop always ends at the exact fixed
+    point; each round's labels are materialised to keep the plan flat.
     """
     links = star.fact_sales.select("customer_key", "store_key").distinct()
     cutter = LineageCutter("components")
     links = cutter.cut(links)
     stores = cutter.cut(links.select("store_key").distinct().withColumn("label", F.col("store_key")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         customers = links.join(stores, "store_key").groupBy("customer_key").agg(F.min("label").alias("label"))
         new_stores = links.join(customers, "customer_key").groupBy("store_key").agg(F.min("label").alias("label"))
         new_stores = cutter.cut(new_stores)
@@ -107,6 +110,8 @@ def product_pagerank(star: StarTables, damping: float = 0.85, tolerance: float =
         ranks = new.select("product_key", "_w", "_m", F.col("_new").alias("pagerank"))
         if delta is None or delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"PageRank did not reach tolerance {tolerance} in {MAX_ROUNDS} rounds")
     ranked = dense_rank_global(
         ranks.select("product_key", "pagerank"),
         [SortKey("pagerank", descending=True), SortKey("product_key", descending=False)],
