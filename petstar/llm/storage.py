@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -35,3 +36,10 @@ def settled(df: DataFrame) -> DataFrame:
     repeat its work nor depend on the executors that did it."""
     shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let go of the shuffle files of finished steps. Spark deletes them once no plan
+    refers to them, which it only notices when the driver collects its garbage."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petstar.llm.storage import new_folder
+from petstar.llm.storage import new_folder, release_shuffles
 
 LENGTH = 100
 GRAM = 32
@@ -184,6 +184,17 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return named.groupBy("id").agg(F.min("text").alias("text")) if repeated else named
 
 
+def _texts_with_shared_buckets(docs: DataFrame, length: int) -> DataFrame:
+    """``id``, ``text`` and ``runs``: the suffixes whose bucket has other places too."""
+    named = one_row_per_id(docs)
+    runs = bucket_runs(named, length)
+    shared = runs.groupBy("bucket").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("bucket")
+    by_doc = runs.join(shared, "bucket").groupBy("id").agg(F.collect_list(F.struct("bucket", "start", "n")).alias("runs"))
+    path = new_folder(docs.sparkSession, "repeated-passages")
+    named.join(by_doc, "id").write.option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.schema("id long, text binary, runs array<struct<bucket long, start long, n long>>").parquet(path)
+
+
 def remove_repeats(
     docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text", task_bytes: int = 4 << 20
 ) -> DataFrame:
@@ -195,26 +206,23 @@ def remove_repeats(
     """
     if length < 2 * PERIOD + GRAM or length - GRAM > int(PLACE):
         raise ValueError(f"length must lie between {2 * PERIOD + GRAM} and {GRAM + int(PLACE)}")
-    named = one_row_per_id(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")))
-    runs = bucket_runs(named, length)
-    shared = runs.groupBy("bucket").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("bucket")
-    by_doc = runs.join(shared, "bucket").groupBy("id").agg(F.collect_list(F.struct("bucket", "start", "n")).alias("runs"))
-    path = new_folder(docs.sparkSession, "repeated-passages")
-    named.join(by_doc, "id").write.parquet(path)
-    held = docs.sparkSession.read.schema("id long, text binary, runs array<struct<bucket long, start long, n long>>").parquet(path)
+    held = _texts_with_shared_buckets(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")), length)
+    release_shuffles(docs.sparkSession)
 
     # Equal pieces are settled at once: all but the first are repeats from end to end.
     piece = F.expr(f"substring(text, cast(r.start as int) + 1, cast(r.n as int) + {length - 1})")
     pieces = held.select("id", "text", F.explode("runs").alias("r")).select("id", "r.*", piece.alias("piece"))
     pieces = pieces.withColumn("content", F.xxhash64("piece"))
     earliest = pieces.groupBy("bucket", "content").agg(F.min(F.struct("id", "start")).alias("first"))
-    pieces = pieces.join(earliest, ["bucket", "content"])
+    # A bucket whose pieces are all equal holds no other repeat.
+    various = earliest.groupBy("bucket").agg(F.count(F.lit(1)).alias("contents"))
+    pieces = pieces.join(earliest.join(various, "bucket"), ["bucket", "content"])
     is_first = (F.col("id") == F.col("first.id")) & (F.col("start") == F.col("first.start"))
     copies = pieces.where(~is_first).select("id", "start", (F.col("start") + F.col("n") + length - 1).alias("end"))
     volume = held.select(F.explode("runs.n").alias("n")).agg(F.sum(F.col("n") + length - 1)).first()[0] or 0
     task = F.pmod(F.xxhash64(F.lit("task"), "bucket"), F.lit(volume // task_bytes + 1)).alias("task")
     sorted_parts = (
-        pieces.where(is_first)
+        pieces.where(is_first & (F.col("contents") > 1))
         .select(task, "id", "start", "n", "piece")
         .groupBy("task")
         .applyInArrow(lambda part: _repeats(part, length), "id long, start long, end long")
