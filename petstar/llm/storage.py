@@ -43,3 +43,10 @@ def release_shuffles(spark: SparkSession) -> None:
     refers to them, which it only notices when the driver collects its garbage."""
     gc.collect()
     spark.sparkContext._jvm.System.gc()
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """Like ``settled``, but as compressed Parquet: for wide or long tables."""
+    path = new_folder(df.sparkSession, purpose)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petstar.llm.storage import new_folder, release_shuffles
+from petstar.llm.storage import release_shuffles, written
 
 LENGTH = 100
 GRAM = 32
@@ -35,48 +35,57 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 PLACE = np.uint64(127)
 
 
-def smallest_hashes(data: np.ndarray, length: int, gram: int = GRAM) -> np.ndarray:
-    """For each string of ``length`` bytes, the smallest hash of the strings of ``gram``
-    bytes (a power of two) in it."""
-    hashes, width = data.astype(np.uint64) + np.uint64(1), 1
-    factor = np.uint64(0x100000001B3)
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the ``GRAM`` (a power of two) bytes at each position."""
+    hashes, width, factor = data.astype(np.uint64) + np.uint64(1), 1, np.uint64(0x100000001B3)
     with np.errstate(over="ignore"):
-        while width < gram:
+        while width < GRAM:
             hashes = hashes[:-width] * factor + hashes[width:]
             factor = factor * factor
             width *= 2
-        hashes = (hashes ^ (hashes >> np.uint64(31))) * _ODD
+    return _mixed(hashes)
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    return (x ^ (x >> np.uint64(31))) * _ODD
+
+
+def suffix_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of neighbouring suffixes that share a bucket: ``start``, ``n``, ``bucket``,
+    and ``content``, a hash of the ``n + length - 1`` bytes that they reach."""
+    hashes = gram_hashes(data)
     # The low bits tell apart places inside one string, so that a run of suffixes ends
     # where its smallest hash moves to another place.
-    hashes = (hashes & ~PLACE) | (np.arange(len(hashes), dtype=np.uint64) & PLACE)
-    window, width = length - gram + 1, 1
+    smallest = (hashes & ~PLACE) | (np.arange(len(hashes), dtype=np.uint64) & PLACE)
+    window, width = length - GRAM + 1, 1
     while 2 * width <= window:
-        hashes = np.minimum(hashes[:-width], hashes[width:])
+        smallest = np.minimum(smallest[:-width], smallest[width:])
         width *= 2
-    rest = window - width
-    return np.minimum(hashes[:-rest], hashes[rest:]) if rest else hashes
+    if rest := window - width:
+        smallest = np.minimum(smallest[:-rest], smallest[rest:])
+    start = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
+    n = np.diff(start, append=len(smallest))
+    last = start + n + length - 1 - GRAM
+    content = n.astype(np.uint64)
+    for offset in range(0, 2 * length, GRAM):
+        content = _mixed(content + hashes[np.minimum(start + offset, last)])
+    return start, n, (smallest[start] >> np.uint64(7)).astype(np.int64), content.view(np.int64)
 
 
 def bucket_runs(docs: DataFrame, length: int) -> DataFrame:
-    """``id``, ``bucket``, ``start`` and ``n``: runs of suffixes that share a bucket."""
+    """``id``, ``start``, ``n``, ``bucket`` and ``content`` of all runs of all texts."""
+    names = ["id", "start", "n", "bucket", "content"]
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, buckets, starts, counts = [], [], [], []
+            found = [[np.zeros(0, np.int64)] * len(names)]
             for key, text in zip(batch["id"].to_pylist(), batch["text"]):
-                data = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid else b""
-                if len(data) < length:
-                    continue
-                smallest = smallest_hashes(data, length)
-                start = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
-                ids.append(np.full(len(start), key, np.int64))
-                buckets.append((smallest[start] >> np.uint64(7)).astype(np.int64))
-                starts.append(start)
-                counts.append(np.diff(start, append=len(smallest)))
-            columns = [np.concatenate([np.zeros(0, np.int64), *c]) for c in (ids, buckets, starts, counts)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "bucket", "start", "n"])
+                if text.is_valid and len(text.as_buffer()) >= length:
+                    start, *rest = suffix_runs(np.frombuffer(text.as_buffer(), np.uint8), length)
+                    found.append([np.full(len(start), key, np.int64), start, *rest])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
 
-    return docs.select("id", "text").mapInArrow(runs, "id long, bucket long, start long, n long")
+    return docs.select("id", "text").mapInArrow(runs, ", ".join(f"{c} long" for c in names))
 
 
 def _words(text: np.ndarray, positions: np.ndarray, upto: int) -> list[np.ndarray]:
@@ -184,15 +193,27 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return named.groupBy("id").agg(F.min("text").alias("text")) if repeated else named
 
 
-def _texts_with_shared_buckets(docs: DataFrame, length: int) -> DataFrame:
-    """``id``, ``text`` and ``runs``: the suffixes whose bucket has other places too."""
-    named = one_row_per_id(docs)
+def _shared_runs(named: DataFrame, length: int) -> DataFrame:
+    """The runs whose bucket has other places too."""
     runs = bucket_runs(named, length)
     shared = runs.groupBy("bucket").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("bucket")
-    by_doc = runs.join(shared, "bucket").groupBy("id").agg(F.collect_list(F.struct("bucket", "start", "n")).alias("runs"))
-    path = new_folder(docs.sparkSession, "repeated-passages")
-    named.join(by_doc, "id").write.option("compression", "zstd").parquet(path)
-    return docs.sparkSession.read.schema("id long, text binary, runs array<struct<bucket long, start long, n long>>").parquet(path)
+    return written(runs.join(shared, "bucket"), "shared-runs")
+
+
+def _affected_texts(named: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """``id``, ``text``, ``copies`` and ``open``: the documents that share something.
+
+    Of equal pieces all but the first repeat it from end to end: these are ``copies``. A
+    first piece is ``open`` if its bucket has pieces with other content."""
+    earliest = runs.groupBy("bucket", "content").agg(F.min(F.struct("id", "start")).alias("first"))
+    various = earliest.groupBy("bucket").agg(F.count(F.lit(1)).alias("contents"))
+    placed = runs.join(earliest.join(various, "bucket"), ["bucket", "content"])
+    is_first = (F.col("id") == F.col("first.id")) & (F.col("start") == F.col("first.start"))
+    span = F.struct("start", (F.col("start") + F.col("n") + length - 1).alias("end"))
+    by_doc = placed.where(~is_first | (F.col("contents") > 1)).groupBy("id").agg(
+        F.collect_list(F.when(~is_first, span)).alias("copies"), F.collect_list(F.when(is_first, F.struct("bucket", "start", "n"))).alias("open")
+    )
+    return written(named.join(by_doc, "id"), "affected-texts")
 
 
 def remove_repeats(
@@ -206,29 +227,22 @@ def remove_repeats(
     """
     if length < 2 * PERIOD + GRAM or length - GRAM > int(PLACE):
         raise ValueError(f"length must lie between {2 * PERIOD + GRAM} and {GRAM + int(PLACE)}")
-    held = _texts_with_shared_buckets(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")), length)
-    release_shuffles(docs.sparkSession)
-
-    # Equal pieces are settled at once: all but the first are repeats from end to end.
-    piece = F.expr(f"substring(text, cast(r.start as int) + 1, cast(r.n as int) + {length - 1})")
-    pieces = held.select("id", "text", F.explode("runs").alias("r")).select("id", "r.*", piece.alias("piece"))
-    pieces = pieces.withColumn("content", F.xxhash64("piece"))
-    earliest = pieces.groupBy("bucket", "content").agg(F.min(F.struct("id", "start")).alias("first"))
-    # A bucket whose pieces are all equal holds no other repeat.
-    various = earliest.groupBy("bucket").agg(F.count(F.lit(1)).alias("contents"))
-    pieces = pieces.join(earliest.join(various, "bucket"), ["bucket", "content"])
-    is_first = (F.col("id") == F.col("first.id")) & (F.col("start") == F.col("first.start"))
-    copies = pieces.where(~is_first).select("id", "start", (F.col("start") + F.col("n") + length - 1).alias("end"))
-    volume = held.select(F.explode("runs.n").alias("n")).agg(F.sum(F.col("n") + length - 1)).first()[0] or 0
-    task = F.pmod(F.xxhash64(F.lit("task"), "bucket"), F.lit(volume // task_bytes + 1)).alias("task")
-    sorted_parts = (
-        pieces.where(is_first & (F.col("contents") > 1))
-        .select(task, "id", "start", "n", "piece")
-        .groupBy("task")
-        .applyInArrow(lambda part: _repeats(part, length), "id long, start long, end long")
-    )
-    spans = copies.unionByName(sorted_parts).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return held.select("id", "text").join(spans, "id").mapInArrow(_cut, "id long, kept binary, starts array<long>, ends array<long>")
+    spark = docs.sparkSession
+    named = one_row_per_id(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")))
+    runs = _shared_runs(named, length)
+    release_shuffles(spark)
+    texts = _affected_texts(named, runs, length)
+    release_shuffles(spark)
+
+    volume = texts.select(F.explode("open.n").alias("n")).agg(F.sum(F.col("n") + length - 1)).first()[0] or 0
+    task = F.pmod(F.xxhash64(F.lit("task"), "r.bucket"), F.lit(volume // task_bytes + 1)).alias("task")
+    piece = F.expr(f"substring(text, cast(r.start as int) + 1, cast(r.n as int) + {length - 1})").alias("piece")
+    pieces = texts.select("id", "text", F.explode("open").alias("r")).select(task, "id", "r.start", "r.n", piece)
+    found = pieces.groupBy("task").applyInArrow(lambda part: _repeats(part, length), "id long, start long, end long")
+    found = found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    spans = F.concat("copies", F.coalesce("found", F.array())).alias("spans")
+    marked = texts.select("id", "text", "copies").join(found, "id", "left").select("id", "text", spans).where(F.size("spans") > 0)
+    return marked.mapInArrow(_cut, "id long, kept binary, starts array<long>, ends array<long>")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
