@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +41,12 @@ def settled(df: DataFrame) -> DataFrame:
 
 def release_shuffles(spark: SparkSession) -> None:
     """Let go of the shuffle files of finished steps. Spark deletes them once no plan
-    refers to them, which it only notices when the driver collects its garbage."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    refers to them, which it only notices when the driver collects its garbage: first
+    the plans, then what these held."""
+    for _ in range(3):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.3)
 
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
