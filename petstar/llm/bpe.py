@@ -21,6 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -199,6 +200,30 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
     return text_of(ids)
 
 
+def encode_checked(text: Column, tokenizer_file: str, rows: int = 1000) -> Column:
+    """A struct of ``ids`` and ``exact``, whether these decode to the very text.
+
+    One pass does both, so a task needs one Python worker, and only ``rows`` decoded
+    texts are held at a time."""
+
+    @F.arrow_udf("ids array<int>, exact boolean")
+    def checked(texts: pa.Array) -> pa.Array:
+        vocabulary, texts = tokenizer(tokenizer_file), texts.fill_null("")
+        ids, lengths, exact = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], []
+        for start in range(0, len(texts), rows):
+            part = texts.slice(start, rows)
+            found, offsets = vocabulary.encode(part)
+            exact.append(pc.equal(vocabulary.decode(found, offsets), part))
+            ids.append(found)
+            lengths.append(np.diff(offsets))
+        offsets = pa.array(np.cumsum(np.concatenate(lengths)).astype(np.int32))
+        lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))
+        pa.default_memory_pool().release_unused()
+        return pa.StructArray.from_arrays([lists, pa.concat_arrays(exact) if exact else pa.array([], pa.bool_())], ["ids", "exact"])
+
+    return checked(text)
+
+
 def ids_sha256(ids: Column) -> Column:
     """SHA-256 of the ids as little-endian unsigned 32-bit integers."""
 
@@ -221,13 +246,3 @@ def ids_crc32(ids: Column) -> Column:
         return pa.array([zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(offsets[:-1], offsets[1:])], pa.int64())
 
     return digest(ids)
-
-
-def readable(raw: Column) -> Column:
-    """Bytes as text, without characters of which a part is missing."""
-
-    @F.arrow_udf("string")
-    def text_of(parts: pa.Array) -> pa.Array:
-        return pa.array([None if p is None else p.decode("utf-8", "ignore") for p in parts.to_pylist()], pa.string())
-
-    return text_of(raw)

@@ -62,8 +62,8 @@ def fit(flags: np.ndarray, labels: list[str], landmarks: int = 256, ridge: float
     Every ``len(rows) / landmarks``-th row, in label order, is a landmark."""
     languages = sorted(set(labels))
     order = np.argsort(labels, kind="stable")
-    unit = flags / np.sqrt(np.maximum(flags.sum(axis=1, keepdims=True), 1))
-    unit = unit.astype(np.float32)
+    unit = flags.astype(np.float32)
+    unit /= np.sqrt(np.maximum(flags.sum(axis=1, keepdims=True), 1)).astype(np.float32)
     marks = unit[order[np.unique(np.linspace(0, len(order) - 1, min(landmarks, len(order))).astype(int))]]
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     kept = values > values.max() * 1e-6

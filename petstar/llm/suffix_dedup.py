@@ -217,10 +217,11 @@ def _affected_texts(named: DataFrame, runs: DataFrame, length: int) -> DataFrame
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text", task_bytes: int = 4 << 20
+    docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text", task_bytes: int = 4 << 20, as_text: bool = False
 ) -> DataFrame:
     """The documents that repeat something: ``id``, ``kept`` (the bytes that stay) and
-    the removed spans as arrays ``starts`` (from 0) and ``ends``, in order.
+    the removed spans as arrays ``starts`` (from 0) and ``ends``, in order. With
+    ``as_text``, ``kept`` is a string, without characters of which a part is removed.
 
     Rows with a null id or a null text have nothing to remove; of rows that repeat an
     id, the one with the smallest text counts.
@@ -242,10 +243,11 @@ def remove_repeats(
     found = found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
     spans = F.concat("copies", F.coalesce("found", F.array())).alias("spans")
     marked = texts.select("id", "text", "copies").join(found, "id", "left").select("id", "text", spans).where(F.size("spans") > 0)
-    return marked.mapInArrow(_cut, "id long, kept binary, starts array<long>, ends array<long>")
+    kind = "string" if as_text else "binary"
+    return marked.mapInArrow(lambda batches: _cut(batches, as_text), f"id long, kept {kind}, starts array<long>, ends array<long>")
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], as_text: bool) -> Iterator[pa.RecordBatch]:
     """Join each document's overlapping spans and take them out of its text."""
     for batch in batches:
         kept, starts, ends = [], [], []
@@ -256,9 +258,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(change, spans.values.field("end").to_numpy(), -1)
             gone = np.cumsum(change)[:-1] > 0
             edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
-            kept.append(data[~gone].tobytes())
+            left = data[~gone].tobytes()
+            kept.append(left.decode("utf-8", "ignore") if as_text else left)
             starts.append(edges[::2])
             ends.append(edges[1::2])
         yield pa.RecordBatch.from_arrays(
-            [batch["id"], pa.array(kept, pa.binary()), pa.array(starts, pa.list_(pa.int64())), pa.array(ends, pa.list_(pa.int64()))], ["id", "kept", "starts", "ends"]
+            [batch["id"], pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(starts, pa.list_(pa.int64())), pa.array(ends, pa.list_(pa.int64()))], ["id", "kept", "starts", "ends"]
         )
