@@ -36,7 +36,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document, or an earlier part of the same, has too.
     Characters that are cut in half go whole; texts that lose everything go."""
-    cut = suffix_dedup.remove_repeats(docs).select(F.col("id").alias("doc_id"), bpe.readable(F.col("kept")).alias("_kept"))
+    cut = suffix_dedup.remove_repeats(docs, as_text=True).select(F.col("id").alias("doc_id"), F.col("kept").alias("_kept"))
     text = F.coalesce("_kept", "text")
     shorter = docs.join(cut, "doc_id", "left").withColumn("n_chars", F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(F.length("_kept").cast(docs.schema["n_chars"].dataType)))
     return shorter.withColumn("text", text).where("_kept is null or _kept <> ''").select(*docs.columns)
@@ -51,9 +51,8 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its exact text."""
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encode(F.col("text"), byte_bpe_file()).alias("ids"))
-    exact = bpe.decode(F.col("ids"), byte_bpe_file()) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), exact.alias("exact"), "ids")
+    encoded = docs.select("doc_id", "lang", "source", bpe.encode_checked(F.col("text"), byte_bpe_file()).alias("found"))
+    return encoded.select("doc_id", "lang", "source", F.size("found.ids").cast("long").alias("n_tokens"), "found.exact", "found.ids")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
