@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# ``\z`` is the very end; ``$`` would also match before a last line break.
 # Integer text: optional end spaces, optional sign, digits, optionally a dot and
 # digits that are dropped (truncation toward zero).
-_INT_PATTERN = r"^\s*([+-]?\d+)(?:\.\d*)?\s*$"
+_INT_PATTERN = r"^ *([+-]?\d+)(?:\.\d*)? *\z"
 # Decimal or exponent number, or NaN / Infinity, after commas became dots.
-_DOUBLE_PATTERN = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|[+-]?(?i:nan|inf|infinity))\s*$"
+_DOUBLE_PATTERN = r"^ *([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|[+-]?(?i:nan|inf|infinity)) *\z"
 # Date text: month/day/4-digit year, one or two digits for month and day, no spaces.
-_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 
 
 def _col(c: ColumnOrName) -> Column:

@@ -32,7 +32,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petstar.operators.ranking import SortKey, dense_rank_global, materialize
+from petstar.operators.lineage import materialize
+from petstar.operators.ranking import SortKey, dense_rank_global
 
 ITEM_BLOCK = 1024
 # Links of one basket group per item block, aimed for when choosing the groups.

@@ -4,24 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def one_row_per_key(
-    df: DataFrame, key: str, attrs: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Keep, per ``key``, every attribute from the single row that is first by ``order``.
+def one_row_per_key(df: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
+    """Keep, per ``key``, every attribute from one single row: the smallest version.
 
-    The minimum of ``struct(order..., attrs...)`` picks one whole row, so attributes
-    are never mixed between rows and NULLs are kept as they are. ``min`` aggregates
-    partially before the shuffle, so a key that holds a large share of the rows
-    sends one value per map task, not all of its rows. The survivor is the same for
-    any partitioning of the input.
+    Most rows repeat a version of their key, so the distinct versions are taken first: a
+    hash aggregate that shrinks the rows inside each map task, hot keys included. Only
+    the few versions of a key are then compared, as whole structs, so attributes are
+    never mixed between rows and NULLs are kept as they are. The survivor is the same
+    for any partitioning of the input.
     """
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    packed = F.struct(
-        *[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
-        *[F.col(a).alias(a) for a in attrs],
-    )
-    return df.groupBy(key).agg(F.min(packed).alias("_row")).select(key, *[F.col("_row")[a].alias(a) for a in attrs])
+    versions = df.select(key, *attrs).distinct()
+    smallest = F.min(F.struct(*attrs)).alias("_row")
+    return versions.groupBy(key).agg(smallest).select(key, *[F.col("_row")[a].alias(a) for a in attrs])

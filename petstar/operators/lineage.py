@@ -1,33 +1,26 @@
-"""Cutting the lineage of iterative plans.
+"""Intermediate results in storage that outlives the executors.
 
-An iterative job (label propagation, power iteration) would otherwise grow its
-plan with every round and recompute all earlier rounds after a lost executor.
-Each round's result is checkpointed into the session's checkpoint folder
-(``spark.checkpoint.dir``); without one, it is written as Parquet under the
-session's warehouse folder and read back, which is equally reliable.
+A table that several steps read, or a round of an iterative job, is computed once and
+kept in the session's checkpoint folder (``spark.checkpoint.dir``). Later steps neither
+repeat its work nor depend on the executors that did it, and plans stay short.
 """
 
 from __future__ import annotations
 
-import uuid
+import tempfile
 
 from pyspark.sql import DataFrame
 
 
-class LineageCutter:
-    """Materialises successive rounds of one job in reliable storage."""
+def materialize(df: DataFrame) -> DataFrame:
+    """``df``, computed now and kept in the checkpoint folder.
 
-    def __init__(self, job: str):
-        self.job = job
-        self.run = uuid.uuid4().hex[:12]
-        self.round = 0
-
-    def cut(self, df: DataFrame) -> DataFrame:
-        spark = df.sparkSession
-        self.round += 1
-        if spark.sparkContext.getCheckpointDir():
-            return df.checkpoint(eager=True)
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        path = f"{root}/petstar/_rounds/{self.job}-{self.run}/{self.round}"
-        df.write.parquet(path)
-        return spark.read.parquet(path)
+    A session on one machine may leave the folder unset and gets a new temporary one; a
+    cluster must name one that all executors share.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        if context.master != "local" and not context.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="petstar-checkpoints-"))
+    return df.checkpoint(eager=True)

@@ -1,18 +1,15 @@
 """Global dense rank without an unbounded single-partition window.
 
-``Window.orderBy(...)`` with no partition moves every row into one task. The
-distinct sort tuples are counted first; up to ``SINGLE_TASK_TUPLES`` of them are
-ranked by one sorted window task (cheapest at that size). Beyond it, the
-distinct sort tuples are sorted with Spark's range-partitioned sort instead; inside
-each sorted partition ``monotonically_increasing_id`` numbers the tuples in order
-(partition index in the upper bits, position below), a tiny per-partition count
-table gives each partition its offset, and the rank of a tuple is its offset plus
-its position. The ranked tuples are joined back to the rows on the sort columns,
-null-safe, so ties share a rank and the rank is dense.
-
-The sorted tuples are materialised once (checkpointed when the session has a
-checkpoint folder, else persisted) so that the count and the numbering read the same
-partitioning. The per-partition table has one row per sort partition: its size is
+``Window.orderBy(...)`` with no partition moves every row into one task. Here the
+distinct sort tuples are sorted by Spark's range-partitioned sort instead; inside each
+sorted partition ``monotonically_increasing_id`` numbers the tuples in order (partition
+index in the upper bits, position below), a per-partition count table gives each
+partition its offset, and the rank of a tuple is its offset plus its position. The
+ranked tuples are joined back to the rows on the sort columns, null-safe, so ties share
+a rank and the rank is dense.
+
+The numbered tuples are kept once in the checkpoint folder, so that offsets and ranks
+read the same partitioning. The offset table has one row per sort partition: its size is
 bounded by the shuffle partition count, not by the data.
 """
 
@@ -21,10 +18,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from petstar.operators.lineage import materialize
+
 _POSITION_BITS = 33
 
 
@@ -48,66 +46,24 @@ def desc(column: str) -> SortKey:
     return SortKey(column, descending=True, nulls_first=False)
 
 
-def asc_nulls_first(column: str) -> SortKey:
-    return SortKey(column, descending=False, nulls_first=True)
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once for several consumers.
-
-    Uses a reliable checkpoint when the session names a checkpoint folder (lineage is
-    cut, so a lost executor costs no recomputation); otherwise persists to memory
-    and disk, and lost blocks are recomputed from the same shuffle.
-    """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-# Up to this many distinct sort tuples are ranked by one sorted window task; the
-# count is taken on the materialised tuples before the choice, so the single task's
-# input is bounded by it. Larger inputs take the range-partitioned path.
-SINGLE_TASK_TUPLES = 1_000_000
-
+def dense_rank_global(df: DataFrame, keys: Sequence[SortKey], rank_col: str) -> DataFrame:
+    """Add ``rank_col`` (int): the dense rank of each row's sort tuple over all rows.
 
-def dense_rank_global(
-    df: DataFrame, keys: Sequence[SortKey], rank_col: str, single_task_tuples: int = SINGLE_TASK_TUPLES
-) -> DataFrame:
-    """Add ``rank_col`` (int): the dense rank of each row's sort tuple over all rows."""
+    ``df`` is read twice; pass a table that is cheap to read again."""
     cols = [k.column for k in keys]
-    tuples = materialize(df.select(*cols).distinct())
-    if tuples.count() <= single_task_tuples:
-        # Bounded by the count just taken: one task sorts at most that many tuples.
-        ranked = tuples.select(
-            *[F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)],
-            F.dense_rank().over(Window.orderBy(*[k.expr() for k in keys])).cast("int").alias(rank_col),
-        )
-    else:
-        ranked = _rank_sorted_partitions(tuples, keys, rank_col)
-    cond = [df[c].eqNullSafe(ranked[f"_k{i}"]) for i, c in enumerate(cols)]
-    return df.join(ranked, cond, "inner").select(*[df[c] for c in df.columns], ranked[rank_col])
-
-
-def _rank_sorted_partitions(tuples: DataFrame, keys: Sequence[SortKey], rank_col: str) -> DataFrame:
-    """Ranks of distinct tuples from a range-partitioned sort plus partition offsets."""
-    cols = [k.column for k in keys]
-    numbered = materialize(
-        tuples.orderBy(*[k.expr() for k in keys])
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_pos", _POSITION_BITS))
-    )
+    in_order = df.select(*cols).distinct().orderBy(*[k.expr() for k in keys])
+    numbered = materialize(in_order.withColumn("_pos", F.monotonically_increasing_id()))
+    numbered = numbered.withColumn("_part", F.shiftright("_pos", _POSITION_BITS))
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per sort partition: a bounded, tiny table, so one window task is fine.
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias("_offset"),
-    )
+    # One row per sort partition, so one window task is fine.
+    ahead = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")
     position = F.col("_pos").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    return numbered.join(F.broadcast(offsets), "_part").select(
+    ranked = numbered.join(F.broadcast(counts.select("_part", ahead.alias("_offset"))), "_part").select(
         *[F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)],
         (F.col("_offset") + position + 1).cast("int").alias(rank_col),
     )
+    same = [df[c].eqNullSafe(ranked[f"_k{i}"]) for i, c in enumerate(cols)]
+    return df.join(ranked, same, "inner").select(*[df[c] for c in df.columns], ranked[rank_col])
 
 
 def top_n_with_dense_rank(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from petstar.functions.money import exact_avg, exact_sum
+from petstar.operators.lineage import materialize
 from petstar.operators.ranking import SortKey, dense_rank_global, desc, ntile_global
 from petstar.operators.totals import attach_group_total
 from petstar.plans import marts as M
@@ -125,26 +126,35 @@ def pet_type_category_affinity(star: StarTables) -> DataFrame:
     )
 
 
-def customer_rfm(star: StarTables) -> DataFrame:
-    """Recency, frequency and money per customer with quintile scores (5 = best)."""
+def customer_measures(star: StarTables) -> DataFrame:
+    """Last sale date, days since, days with sales and money per customer."""
     by_day = _rev_rows(star.fact_sales, "customer_key", "sale_dt")
-    per_customer = by_day.groupBy("customer_key").agg(
+    per_customer = materialize(by_day.groupBy("customer_key").agg(
         F.max("sale_dt").alias("last_sale_dt"),
         F.count("sale_dt").alias("frequency"),
         F.sum("_rev").alias("_rev"),
-    )
-    # The table's latest sale date is a one-row aggregate, broadcast to every customer.
-    latest = star.fact_sales.agg(F.max("sale_dt").alias("_latest")).withColumn("_one", F.lit(1))
-    base = per_customer.withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one").select(
+    ))
+    # The latest sale date of all is a one-row aggregate, broadcast to every customer.
+    latest = per_customer.agg(F.max("last_sale_dt").alias("_latest")).withColumn("_one", F.lit(1))
+    return per_customer.withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one").select(
         "customer_key",
         "last_sale_dt",
         F.datediff("_latest", "last_sale_dt").cast("int").alias("recency_days"),
         F.col("frequency").cast("bigint").alias("frequency"),
         F.col("_rev").cast("double").alias("monetary"),
     )
-    scored = ntile_global(base, [SortKey("recency_days", descending=True)], "customer_key", 5, "r_score")
-    scored = ntile_global(scored, [SortKey("frequency", descending=False)], "customer_key", 5, "f_score")
-    return ntile_global(scored, [SortKey("monetary", descending=False)], "customer_key", 5, "m_score")
+
+
+def customer_rfm(star: StarTables) -> DataFrame:
+    """Recency, frequency and money per customer with quintile scores (5 = best)."""
+    scored = customer_measures(star)
+    for score, key in (
+        ("r_score", SortKey("recency_days", descending=True)),
+        ("f_score", SortKey("frequency", descending=False)),
+        ("m_score", SortKey("monetary", descending=False)),
+    ):
+        scored = materialize(ntile_global(scored, [key], "customer_key", 5, score))
+    return scored
 
 
 def top3_products_per_category(star: StarTables, n: int = 3) -> DataFrame:

@@ -1,8 +1,6 @@
--- One row per dim_seller key; every attribute from the first raw row of the key by file, numeric id, id,
--- then by the attributes themselves, so that rows repeated under one id still give one answer.
-SELECT * EXCLUDE (_rn, _o0, _o1, _o2) FROM (
-  SELECT *, row_number() OVER (PARTITION BY seller_key ORDER BY _o0 NULLS FIRST, _o1 NULLS FIRST, _o2 NULLS FIRST, source_seller_id NULLS FIRST, first_name NULLS FIRST, last_name NULLS FIRST, email NULLS FIRST, country NULLS FIRST, postal_code NULLS FIRST) AS _rn
+-- One row per dim_seller key; every attribute from one raw row of the key: the first by the attributes.
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY seller_key ORDER BY source_seller_id NULLS FIRST, first_name NULLS FIRST, last_name NULLS FIRST, email NULLS FIRST, country NULLS FIRST, postal_code NULLS FIRST) AS _rn
   FROM (
-    SELECT sha256(concat_ws('||', coalesce(CAST(sale_seller_id AS VARCHAR), ''), coalesce(CAST(seller_first_name AS VARCHAR), ''), coalesce(CAST(seller_last_name AS VARCHAR), ''), coalesce(CAST(seller_email AS VARCHAR), ''), coalesce(CAST(seller_country AS VARCHAR), ''), coalesce(CAST(seller_postal_code AS VARCHAR), ''))) AS seller_key, trim(sale_seller_id, ' ') AS source_seller_id, trim(seller_first_name, ' ') AS first_name, trim(seller_last_name, ' ') AS last_name, trim(seller_email, ' ') AS email, trim(seller_country, ' ') AS country, trim(seller_postal_code, ' ') AS postal_code,
-      raw_file AS _o0, TRY_CAST(NULLIF(regexp_extract(id, '^\s*([+-]?\d+)(?:\.\d*)?\s*$', 1), '') AS INTEGER) AS _o1, id AS _o2,
+    SELECT sha256(concat_ws('||', coalesce(CAST(sale_seller_id AS VARCHAR), ''), coalesce(CAST(seller_first_name AS VARCHAR), ''), coalesce(CAST(seller_last_name AS VARCHAR), ''), coalesce(CAST(seller_email AS VARCHAR), ''), coalesce(CAST(seller_country AS VARCHAR), ''), coalesce(CAST(seller_postal_code AS VARCHAR), ''))) AS seller_key, trim(sale_seller_id, ' ') AS source_seller_id, trim(seller_first_name, ' ') AS first_name, trim(seller_last_name, ' ') AS last_name, trim(seller_email, ' ') AS email, trim(seller_country, ' ') AS country, trim(seller_postal_code, ' ') AS postal_code
     FROM raw_mock_data)) WHERE _rn = 1

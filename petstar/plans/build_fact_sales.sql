@@ -10,7 +10,7 @@ SELECT
   raw_file AS source_file,
   id AS source_row_id,
   CASE WHEN regexp_full_match(sale_date, '\d{1,2}/\d{1,2}/\d{4}') THEN CAST(try_strptime(sale_date, '%m/%d/%Y') AS DATE) END AS sale_dt,
-  TRY_CAST(NULLIF(regexp_extract(sale_quantity, '^\s*([+-]?\d+)(?:\.\d*)?\s*$', 1), '') AS INTEGER) AS sale_quantity_int,
+  TRY_CAST(NULLIF(regexp_extract(sale_quantity, '^ *([+-]?\d+)(?:\.\d*)? *$', 1), '') AS INTEGER) AS sale_quantity_int,
   CASE WHEN regexp_full_match(replace(sale_total_price, ',', '.'), '\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[+-]?([nN][aA][nN]|[iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY]))\s*') THEN TRY_CAST(trim(replace(sale_total_price, ',', '.'), ' \t\n\r') AS DOUBLE) END AS sale_total_price_num,
   CASE WHEN regexp_full_match(replace(product_price, ',', '.'), '\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[+-]?([nN][aA][nN]|[iI][nN][fF]|[iI][nN][fF][iI][nN][iI][tT][yY]))\s*') THEN TRY_CAST(trim(replace(product_price, ',', '.'), ' \t\n\r') AS DOUBLE) END AS product_price_num
 FROM raw_mock_data

@@ -10,14 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petstar.operators.lineage import LineageCutter
+from petstar.operators.lineage import materialize
 from petstar.operators.ranking import SortKey, dense_rank_global
 from petstar.sources.tables import StarTables
 
-# PageRank rounds allowed before giving up; with damping 0.85 the error shrinks
-# by at least 0.85 per round, so 1e-10 is reached in under 200.
-MAX_ROUNDS = 1000
-
 
 def customer_store_components(star: StarTables) -> DataFrame:
     """Connected components of the customer-store sales graph.
@@ -30,20 +26,19 @@ def customer_store_components(star: StarTables) -> DataFrame:
     point; each round's labels are materialised to keep the plan flat.
     """
     links = star.fact_sales.select("customer_key", "store_key").distinct()
-    cutter = LineageCutter("components")
-    links = cutter.cut(links)
-    stores = cutter.cut(links.select("store_key").distinct().withColumn("label", F.col("store_key")))
+    links = materialize(links)
+    stores = materialize(links.select("store_key").distinct().withColumn("label", F.col("store_key")))
     while True:
         customers = links.join(stores, "store_key").groupBy("customer_key").agg(F.min("label").alias("label"))
         new_stores = links.join(customers, "customer_key").groupBy("store_key").agg(F.min("label").alias("label"))
-        new_stores = cutter.cut(new_stores)
+        new_stores = materialize(new_stores)
         changed = new_stores.join(stores.withColumnRenamed("label", "_old"), "store_key").where(
             F.col("label") != F.col("_old")
         )
         stores = new_stores
         if changed.isEmpty():
             break
-    customers = cutter.cut(
+    customers = materialize(
         links.join(stores, "store_key").groupBy("customer_key").agg(F.min("label").alias("label"))
     )
     nodes = customers.select(F.lit("customer").alias("node_type"), F.col("customer_key").alias("node_id"), "label").unionByName(
@@ -55,7 +50,7 @@ def customer_store_components(star: StarTables) -> DataFrame:
     )
 
 
-def product_pagerank(star: StarTables, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def product_pagerank(star: StarTables, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """PageRank over products linked by a common customer, without product pairs.
 
     The weight from product p to q is the number of customers who bought both.
@@ -63,20 +58,20 @@ def product_pagerank(star: StarTables, damping: float = 0.85, tolerance: float =
     is p's total out-weight (sum over its customers of their product count - 1),
     the mass q receives is sum over its customers of S_c - r(q) / W(q) per
     customer. Each round is two aggregations over the (customer, product) links.
-    Products with no out-weight spread their mass evenly.
+    Products with no out-weight spread their mass evenly. Rounds go on until no rank
+    changes by more than ``tolerance`` of itself; the error shrinks by ``damping`` each.
     """
     links = star.fact_sales.select("customer_key", "product_key").distinct()
-    cutter = LineageCutter("pagerank")
     sizes = links.groupBy("customer_key").agg(F.count(F.lit(1)).alias("_k"))
-    links = cutter.cut(links.join(sizes, "customer_key"))
+    links = materialize(links.join(sizes, "customer_key"))
     out_w = links.groupBy("product_key").agg(
         F.sum(F.col("_k") - 1).cast("double").alias("_w"), F.count(F.lit(1)).alias("_m")
     )
     n = out_w.count()
     if n == 0:
         return out_w.select("product_key", F.lit(None).cast("double").alias("pagerank"), F.lit(None).cast("int").alias("rank_position"))
-    ranks = cutter.cut(out_w.withColumn("pagerank", F.lit(1.0 / n)))
-    for _ in range(MAX_ROUNDS):
+    ranks = materialize(out_w.withColumn("pagerank", F.lit(1.0 / n)))
+    while True:
         share = F.when(F.col("_w") > 0, F.col("pagerank") / F.col("_w")).otherwise(F.lit(0.0))
         per_product = ranks.select("product_key", share.alias("_s"), "_w", "_m", "pagerank")
         dangling = per_product.where(F.col("_w") == 0).agg(F.coalesce(F.sum("pagerank"), F.lit(0.0)).alias("_d"))
@@ -105,17 +100,14 @@ def product_pagerank(star: StarTables, damping: float = 0.85, tolerance: float =
                 ).alias("_new"),
             )
         )
-        new = cutter.cut(new)
+        new = materialize(new)
         delta = new.agg(F.max(F.abs(F.col("_new") - F.col("pagerank")) / F.col("_new")).alias("d")).first()["d"]
         ranks = new.select("product_key", "_w", "_m", F.col("_new").alias("pagerank"))
         if delta is None or delta < tolerance:
             break
-    else:
-        raise RuntimeError(f"PageRank did not reach tolerance {tolerance} in {MAX_ROUNDS} rounds")
     ranked = dense_rank_global(
         ranks.select("product_key", "pagerank"),
         [SortKey("pagerank", descending=True), SortKey("product_key", descending=False)],
         "rank_position",
     )
     return ranked
-

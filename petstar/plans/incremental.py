@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petstar.operators.lineage import materialize
 from petstar.plans import star as S
 from petstar.plans.ingest import raw_from_csv_lines
 from petstar.sinks.incremental import FileTable, KeyTable
@@ -34,8 +35,9 @@ def load_new_csv_files(raw: FileTable, lines: DataFrame) -> DataFrame:
     """
     spark = lines.sparkSession
     loaded = raw.loaded_files(spark).withColumnRenamed("raw_file", "file_name")
-    arrived = lines.join(loaded, "file_name", "left_anti")
-    raw.append_new_files(raw_from_csv_lines(arrived))
+    arrived = materialize(lines.select("file_name").distinct().join(loaded, "file_name", "left_anti"))
+    if not arrived.isEmpty():
+        raw.write_files(raw_from_csv_lines(lines.join(arrived, "file_name", "left_semi")))
     return raw.read(spark)
 
 

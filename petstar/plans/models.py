@@ -16,24 +16,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petstar.functions.money import exact_sum
+from petstar.operators.lineage import materialize
 from petstar.plans import analyses as A
 from petstar.sources.tables import StarTables
 
-# Groups with fewer sale lines than this are scored against the product alone.
-MIN_GROUP_ROWS = 5
-
-
 def _moments(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias(f"{prefix}_n")]
+    aggs = []
     for m in ("amount", "quantity", "price"):
         aggs += [F.avg(m).alias(f"{prefix}_{m}_mean"), F.stddev_pop(m).alias(f"{prefix}_{m}_sd")]
     return df.groupBy(*keys).agg(*aggs)
 
 
 def sale_anomaly_scores(star: StarTables) -> DataFrame:
-    """Per sale line: z-scores of amount, quantity and unit price within its
-    (product, store) group, or within the product when the group has fewer than
-    ``MIN_GROUP_ROWS`` lines, and ``anomaly_score`` = the largest absolute z.
+    """Per sale line: z-scores of amount, quantity and unit price among all lines of its
+    product (``product_z_*``) and among those of the same store (``store_z_*``), and
+    ``anomaly_score`` = the largest absolute one. A line that is alone in its store
+    deviates from nothing there, so its product decides.
 
     Means and deviations are partial aggregates, so a product holding a tenth of
     all lines costs no more than any other; NaN and NULL values are skipped and
@@ -52,24 +50,20 @@ def sale_anomaly_scores(star: StarTables) -> DataFrame:
         F.col("sale_quantity_int").cast("double").alias("quantity"),
         clean("product_price_num").alias("price"),
     )
-    by_group = _moments(sales, ["product_key", "store_key"], "g")
-    by_product = _moments(sales, ["product_key"], "p")
+    by_group = _moments(sales, ["product_key", "store_key"], "store")
+    by_product = _moments(sales, ["product_key"], "product")
     j = sales.join(by_group, ["product_key", "store_key"], "left").join(by_product, ["product_key"], "left")
-    use_group = F.col("g_n") >= MIN_GROUP_ROWS
-    zs = []
-    for m in ("amount", "quantity", "price"):
-        mean = F.when(use_group, F.col(f"g_{m}_mean")).otherwise(F.col(f"p_{m}_mean"))
-        sd = F.when(use_group, F.col(f"g_{m}_sd")).otherwise(F.col(f"p_{m}_sd"))
-        # A deviation within rounding noise of the mean counts as none.
-        spread = sd > F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs(mean))
-        zs.append(F.when(spread, (F.col(m) - mean) / sd).when(F.col(m).isNotNull(), F.lit(0.0)).alias(f"z_{m}"))
-    scored = j.select(
-        "sale_key", "source_file", "source_row_id", "product_key", "store_key",
-        F.when(use_group, "product_store").otherwise("product").alias("baseline"), *zs,
-    )
-    return scored.withColumn(
-        "anomaly_score", F.greatest(F.abs("z_amount"), F.abs("z_quantity"), F.abs("z_price"))
-    )
+    scores = []
+    for group in ("product", "store"):
+        for m in ("amount", "quantity", "price"):
+            mean, sd = F.col(f"{group}_{m}_mean"), F.col(f"{group}_{m}_sd")
+            # A deviation within rounding noise of the mean counts as none.
+            spread = sd > F.lit(1e-9) * F.greatest(F.lit(1.0), F.abs(mean))
+            z = F.when(spread, (F.col(m) - mean) / sd).when(F.col(m).isNotNull(), F.lit(0.0))
+            scores.append(z.alias(f"{group}_z_{m}"))
+    scored = j.select("sale_key", "source_file", "source_row_id", "product_key", "store_key", *scores)
+    largest = F.greatest(*[F.abs(c) for c in scored.columns if "_z_" in c])
+    return scored.withColumn("anomaly_score", largest)
 
 
 def store_month_history(star: StarTables) -> DataFrame:
@@ -84,13 +78,8 @@ def store_month_history(star: StarTables) -> DataFrame:
         .groupBy("store_key", (F.col("year") * 12 + F.col("month") - 1).alias("idx"))
         .agg(F.sum("_rev").cast("double").alias("revenue"))
     )
-    spans = per_month.groupBy("store_key").agg(F.min("idx").alias("_lo"), F.max("idx").alias("_hi"))
-    # The calendar of months (fixed, a few hundred rows at most) is broadcast for
-    # the range join that fills months without sales.
-    months = star.dim_date.select((F.col("year") * 12 + F.col("month") - 1).alias("idx")).distinct()
-    grid = spans.join(F.broadcast(months), (months["idx"] >= spans["_lo"]) & (months["idx"] <= spans["_hi"])).select(
-        "store_key", "idx"
-    )
+    grid = per_month.groupBy("store_key").agg(F.min("idx").alias("_lo"), F.max("idx").alias("_hi"))
+    grid = grid.select("store_key", F.explode(F.sequence("_lo", "_hi")).alias("idx"))
     return grid.join(per_month, ["store_key", "idx"], "left").select(
         "store_key", "idx", F.coalesce("revenue", F.lit(0.0)).alias("revenue")
     )
@@ -134,12 +123,14 @@ def monthly_revenue_forecast(star: StarTables, horizon: int = 3) -> DataFrame:
 
 
 def customer_features(star: StarTables) -> DataFrame:
-    """RFM measures per buying customer with its pet type (NULL as 'unknown')."""
-    rfm = A.customer_rfm(star).select("customer_key", "recency_days", "frequency", "monetary")
+    """Recency, frequency and money per buying customer with its pet type (NULL as
+    'unknown'). Customers without any dated sale count as the least recent."""
+    rfm = A.customer_measures(star)
+    least_recent = float(rfm.agg(F.max("recency_days")).first()[0] or 0)
     pets = star.dim_customer.select("customer_key", "pet_type")
     return rfm.join(pets, "customer_key", "left").select(
         "customer_key",
-        F.coalesce(F.col("recency_days").cast("double"), F.lit(-1.0)).alias("recency"),
+        F.coalesce(F.col("recency_days").cast("double"), F.lit(least_recent)).alias("recency"),
         F.col("frequency").cast("double").alias("frequency"),
         F.coalesce("monetary", F.lit(0.0)).alias("monetary"),
         F.coalesce("pet_type", F.lit("unknown")).alias("pet_type"),
@@ -152,7 +143,7 @@ def customer_segments(star: StarTables, k: int = 5, seed: int = 7) -> DataFrame:
     Spark ML k-means (k-means|| initialisation) trains on the partitioned
     features; only the k centres live on the driver.
     """
-    features = customer_features(star)
+    features = materialize(customer_features(star))  # every fitting step reads them
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="pet_type", outputCol="_pet_idx", handleInvalid="keep", stringOrderType="alphabetAsc"),

@@ -37,12 +37,6 @@ STAR_ORDER = (
 )
 
 
-def survivor_order() -> list[Column]:
-    """Which raw row of a key supplies the dimension's attributes: the first by file
-    name, then numeric row id, then the id text."""
-    return [F.col("raw_file"), parse_int("id"), F.col("id")]
-
-
 def typed_raw_sales(raw: DataFrame) -> DataFrame:
     """raw_file, id and the eleven typed columns, one row per raw row."""
     return raw.select(
@@ -70,13 +64,8 @@ def sale_surrogate_keys(raw: DataFrame) -> DataFrame:
 
 
 def _dimension(raw: DataFrame, key_name: str, key: Column, attrs: dict[str, Column]) -> DataFrame:
-    rows = raw.select(
-        key.alias(key_name),
-        *[c.alias(f"_ord{i}") for i, c in enumerate(survivor_order())],
-        *[c.alias(a) for a, c in attrs.items()],
-    )
-    order = [f"_ord{i}" for i in range(len(survivor_order()))]
-    return one_row_per_key(rows, key_name, list(attrs), order)
+    rows = raw.select(key.alias(key_name), *[c.alias(a) for a, c in attrs.items()])
+    return one_row_per_key(rows, key_name, list(attrs))
 
 
 def customer_columns() -> dict[str, Column]:

@@ -5,8 +5,12 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from petstar import runs
+from petstar.plans.analyses import customer_rfm
+from petstar.plans.models import store_month_history
+from petstar.sources.tables import StarTables
 
 
 @pytest.fixture(scope="module")
@@ -25,30 +29,42 @@ def test_anomaly_scores_match_pandas(spark, sf001, fact):
     f["price"] = _clean(f["product_price_num"])
     got = runs.sale_anomaly_scores(spark, sf001).toPandas()
     assert len(got) == len(f)
-    g = f.groupby(["product_key", "store_key"])
-    p = f.groupby("product_key")
-    for m in ("amount", "quantity", "price"):
-        f[f"g_mean_{m}"] = g[m].transform("mean")
-        f[f"g_sd_{m}"] = g[m].transform(lambda x: x.std(ddof=0))
-        f[f"p_mean_{m}"] = p[m].transform("mean")
-        f[f"p_sd_{m}"] = p[m].transform(lambda x: x.std(ddof=0))
-    f["g_n"] = g["sale_key"].transform("size")
-    use_g = f["g_n"] >= 5
-    for m in ("amount", "quantity", "price"):
-        mean = np.where(use_g, f[f"g_mean_{m}"], f[f"p_mean_{m}"])
-        sd = np.where(use_g, f[f"g_sd_{m}"], f[f"p_sd_{m}"])
-        spread = sd > 1e-9 * np.maximum(1.0, np.abs(mean))
-        z = np.where(spread, (f[m] - mean) / np.where(spread, sd, 1), np.where(f[m].notna(), 0.0, np.nan))
-        f[f"z_{m}"] = z
+    scores = []
+    for group, keys in (("product", ["product_key"]), ("store", ["product_key", "store_key"])):
+        for m in ("amount", "quantity", "price"):
+            values = f.groupby(keys)[m]
+            mean, sd = values.transform("mean"), values.transform(lambda x: x.std(ddof=0))
+            spread = sd > 1e-9 * np.maximum(1.0, np.abs(mean))
+            f[f"{group}_z_{m}"] = np.where(spread, (f[m] - mean) / np.where(spread, sd, 1), np.where(f[m].notna(), 0.0, np.nan))
+            scores.append(f"{group}_z_{m}")
+    f["anomaly_score"] = f[scores].abs().max(axis=1)
     # Rows are matched on lineage plus key; repeated rows carry equal scores.
     key = ["sale_key", "source_file", "source_row_id"]
-    e = f[key + ["z_amount", "z_quantity", "z_price"]].sort_values(key + ["z_amount"]).reset_index(drop=True)
-    o = got[key + ["z_amount", "z_quantity", "z_price"]].sort_values(key + ["z_amount"]).reset_index(drop=True)
-    for m in ("z_amount", "z_quantity", "z_price"):
-        a, b = e[m].to_numpy(float), o[m].to_numpy(float)
-        assert np.array_equal(np.isnan(a), np.isnan(b))
-        bad = ~np.isclose(a[~np.isnan(a)], b[~np.isnan(b)], rtol=1e-6, atol=1e-9)
-        assert not bad.any(), (m, a[~np.isnan(a)][bad][:5], b[~np.isnan(b)][bad][:5])
+    e = f[key + scores + ["anomaly_score"]].sort_values(key + ["product_z_amount"]).reset_index(drop=True)
+    o = got[key + scores + ["anomaly_score"]].sort_values(key + ["product_z_amount"]).reset_index(drop=True)
+    for m in [*scores, "anomaly_score"]:
+        assert np.allclose(e[m].to_numpy(float), o[m].to_numpy(float), rtol=1e-6, atol=1e-9, equal_nan=True), m
+
+
+def small_star(spark, sales):
+    """A star of made-up sales (customer, store, day, amount) and the days of early 2021."""
+    fact = spark.createDataFrame(sales, "customer_key string, store_key string, sale_dt string, sale_total_price_num double")
+    fact = fact.withColumn("sale_dt", F.col("sale_dt").cast("date")).withColumn("date_key", F.date_format("sale_dt", "yyyyMMdd").cast("long"))
+    days = spark.sql("select explode(sequence(date'2021-01-01', date'2021-04-30')) as date")
+    days = days.select(F.date_format("date", "yyyyMMdd").cast("long").alias("date_key"), "date", F.year("date").alias("year"), F.month("date").alias("month"))
+    return StarTables(fact_sales=fact, dim_date=days, dim_customer=None, dim_product=None, dim_store=None, dim_seller=None, dim_supplier=None)
+
+
+def test_months_without_any_sale_count_as_zero(spark):
+    star = small_star(spark, [("a", "s", "2021-01-05", 10.0), ("a", "s", "2021-03-05", 20.0), ("a", "s", "2021-03-06", 5.0)])
+    history = {r.idx % 12 + 1: r.revenue for r in store_month_history(star).collect()}
+    assert history == {1: 10.0, 2: 0.0, 3: 25.0}
+
+
+def test_customer_scores_written_out(spark):
+    sales = [("a", "s", "2021-01-01", 50.0), ("b", "s", "2021-01-02", 40.0), ("c", "s", "2021-01-03", 30.0), ("d", "s", "2021-01-04", 20.0), ("e", "s", "2021-01-05", 10.0), ("e", "s", "2021-01-04", 0.5)]
+    got = {r.customer_key: (r.recency_days, r.frequency, r.monetary, r.r_score, r.f_score, r.m_score) for r in customer_rfm(small_star(spark, sales)).collect()}
+    assert got == {"a": (4, 1, 50.0, 1, 1, 5), "b": (3, 1, 40.0, 2, 2, 4), "c": (2, 1, 30.0, 3, 3, 3), "d": (1, 1, 20.0, 4, 4, 2), "e": (0, 2, 10.5, 5, 5, 1)}
 
 
 def test_forecast_matches_polyfit(spark, sf001, fact):

@@ -1,4 +1,4 @@
-"""Global dense rank and ntile equal Spark's single-window results, on both paths."""
+"""Global dense rank and ntile equal Spark's single-window results."""
 
 import pytest
 from pyspark.sql import Window
@@ -18,17 +18,22 @@ def values(spark):
     )
 
 
-@pytest.mark.parametrize("single_task", [0, 10**9])
 @pytest.mark.parametrize("keys", [
     [SortKey("v", descending=True)],
     [SortKey("v", descending=False, nulls_first=True), SortKey("w", descending=True)],
 ])
-def test_dense_rank_matches_window(spark, values, keys, single_task):
+def test_dense_rank_matches_window(spark, values, keys):
     expected = values.withColumn("r", F.dense_rank().over(Window.orderBy(*[k.expr() for k in keys])).cast("int"))
-    got = dense_rank_global(values, keys, "r", single_task_tuples=single_task)
+    got = dense_rank_global(values, keys, "r")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_ranks_of_ties_null_and_nan(spark):
+    rows = [("a", 5.0), ("b", 5.0), ("c", float("nan")), ("d", None), ("e", 1.0), ("e", 1.0)]
+    got = dense_rank_global(spark.createDataFrame(rows, "k string, v double"), [SortKey("v")], "r")
+    assert sorted((r.k, r.r) for r in got.collect()) == [("a", 2), ("b", 2), ("c", 1), ("d", 4), ("e", 3), ("e", 3)]
+
+
 def test_ntile_matches_window(spark, values):
     present = values.where(F.col("v").isNotNull())
     expected = present.withColumn("t", F.ntile(5).over(Window.orderBy(F.col("v").asc(), F.col("k").asc())).cast("int"))
