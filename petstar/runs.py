@@ -28,7 +28,7 @@ from petstar.plans.ingest import raw_from_csv_lines
 from petstar.sinks import exports as X
 from petstar.streaming import jobs as ST
 from petstar.sinks.tables import CatalogTarget
-from petstar.sources.tables import STAR_TABLES, StarTables, read_table
+from petstar.sources.tables import StarTables, read_table
 
 WAREHOUSE_SUBDIR = "petstar"
 
@@ -254,7 +254,7 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     target = output_target(spark)
     raw = target.write(raw_from_csv_lines(read_table(spark, data_dir, "csv_lines")), "raw_mock_data")
     star_counts = S.run_star_job(raw, target)
-    star = StarTables.from_mapping({name: target.read(spark, name) for name in STAR_TABLES})
+    star = StarTables.stored_in(spark, target)
     mart_counts = M.run_marts_job(star, target)
     return (
         _count_rows(raw, "raw_mock_data")
@@ -425,7 +425,8 @@ def streaming_sale_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     source, sales = _table_stream(spark, data_dir, "fact_sales")
-    return ST.run_to_keyed_log(spark, "first_purchase", source, ST.first_purchases(sales), ("customer_key",))
+    days = ST.run_to_keyed_log(spark, "customer_days", source, ST.customer_daily_revenue(sales), ("customer_key", "sale_dt"))
+    return ST.first_purchases(days)
 
 
 # Graph analyses ---------------------------------------------------------------------------

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from petstar.operators.lineage import materialize
+
 
 @dataclass(frozen=True)
 class FileTable:
@@ -40,10 +42,11 @@ class FileTable:
         return self.read(spark).select(self.file_column).distinct()
 
     def write_files(self, rows: DataFrame) -> None:
-        """Replace the partitions of the files in ``rows`` (only those)."""
+        """Replace the partitions of the files in ``rows`` (only those). Rows are brought
+        together by file, and a large file is split over several tasks."""
         (
             rows.select(*self.schema.fieldNames())
-            .repartition(self.file_column)
+            .hint("rebalance", self.file_column)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.file_column)
@@ -53,20 +56,15 @@ class FileTable:
     def append_new_files(self, rows: DataFrame) -> int:
         """Add the rows of files not yet in the table; returns the number of new files.
 
-        The set of new files is decided once, from the table as it is before the
-        write (the write replaces partitions of the folder it reads). It holds one
-        name per arrived file, so it is bounded by the number of files in a load,
-        not by their rows, and is broadcast back for the semi join.
+        The set of new files is decided once and stored, from the table as it is before
+        the write (the write replaces partitions of the folder it reads).
         """
-        spark = rows.sparkSession
-        loaded = self.loaded_files(spark)
-        files = rows.select(self.file_column).distinct().join(loaded, self.file_column, "left_anti")
-        new_files = [(r[0],) for r in files.collect()]
-        if not new_files:
-            return 0
-        chosen = spark.createDataFrame(new_files, StructType([self.schema[self.file_column]]))
-        self.write_files(rows.join(F.broadcast(chosen), self.file_column, "left_semi"))
-        return len(new_files)
+        loaded = self.loaded_files(rows.sparkSession)
+        new_files = materialize(rows.select(self.file_column).distinct().join(loaded, self.file_column, "left_anti"))
+        count = new_files.count()
+        if count:
+            self.write_files(rows.join(new_files, self.file_column, "left_semi"))
+        return count
 
 
 @dataclass(frozen=True)

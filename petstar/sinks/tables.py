@@ -2,8 +2,8 @@
 
 ``CatalogTarget`` writes every new version of a table to its own folder
 ``<root>/<table>/run=<run_id>`` and only then points the catalog table at it
-(``ALTER TABLE ... SET LOCATION`` on a metastore, a re-registered external table on
-the in-memory catalog). A job stopped part-way leaves folders nobody points at; the
+(``ALTER TABLE ... SET LOCATION``; a table that is partitioned or has new columns is
+registered anew instead, and is missing for that moment). A job stopped part-way leaves folders nobody points at; the
 next run writes fresh folders and repoints, so a rerun equals a clean run. Old
 version folders are kept: their retention is the table owner's choice, not the
 writer's.
@@ -71,14 +71,12 @@ class CatalogTarget:
     def _point(self, df: DataFrame, name: str, path: str, partition_by: tuple[str, ...]) -> None:
         spark = df.sparkSession
         table = self._qualified(name)
-        catalog_impl = spark.conf.get("spark.sql.catalogImplementation", "in-memory")
-        if catalog_impl == "hive" and spark.catalog.tableExists(table):
+        if not partition_by and spark.catalog.tableExists(table) and spark.table(table).dtypes == df.dtypes:
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-            if partition_by:
-                spark.sql(f"MSCK REPAIR TABLE {table}")
+            spark.catalog.refreshTable(table)
             return
-        # The in-memory catalog lives in this driver only; re-registering the external
-        # table is the swap. Dropping an external table never touches its files.
+        # New columns need a new definition, and so do partitions, which each keep a
+        # location of their own. Dropping an external table never touches its files.
         spark.sql(f"DROP TABLE IF EXISTS {table}")
         if not partition_by:
             spark.catalog.createTable(table, path=path, source="parquet")
@@ -106,12 +104,17 @@ class JdbcTarget:
     ``create_table_options`` is appended to the generated ``CREATE TABLE`` (for
     example ``ENGINE = MergeTree() ORDER BY tuple()``). ``num_partitions`` bounds
     the number of parallel connections used for writing.
+
+    ``read_bounds`` names, per table, a numeric, date or timestamp column with its lowest
+    and highest value and the number of ranges to read at once. The bounds only divide the
+    work: rows beyond them, or without a value, are read too.
     """
 
     url: str
     properties: dict[str, str] = field(default_factory=dict)
     create_table_options: str | None = None
     num_partitions: int | None = None
+    read_bounds: dict[str, tuple[str, object, object, int]] = field(default_factory=dict)
 
     def write(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
         writer = df.write.format("jdbc").mode("overwrite").option("url", self.url).option("dbtable", name)
@@ -125,10 +128,14 @@ class JdbcTarget:
         return self.read(df.sparkSession, name)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        reader = spark.read.format("jdbc").option("url", self.url).option("dbtable", name)
-        for k, v in self.properties.items():
-            reader = reader.option(k, v)
-        return reader.load()
+        return spark.read.format("jdbc").options(**self.read_options(name)).load()
+
+    def read_options(self, name: str) -> dict[str, str]:
+        options = {**self.properties, "url": self.url, "dbtable": name}
+        if name in self.read_bounds:
+            column, lowest, highest, ranges = self.read_bounds[name]
+            options |= {"partitionColumn": column, "lowerBound": str(lowest), "upperBound": str(highest), "numPartitions": str(ranges)}
+        return options
 
     def exists(self, spark: SparkSession, name: str) -> bool:
         try:

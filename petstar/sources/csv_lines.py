@@ -18,7 +18,7 @@ empty string, nothing trimmed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petstar.sources.schema import CSV_COLUMNS
@@ -38,11 +38,32 @@ CSV_OPTIONS = {
 _PARSE_SCHEMA = ", ".join(f"`{c}` string" for c in CSV_COLUMNS) + ", `_corrupt` string"
 
 
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV files of a folder (or matching a pattern) as ``file_name``, ``line_no`` and
+    ``line``.
+
+    Large files are split over tasks. A line's number is the byte at which its split
+    starts plus its place there: it grows within a file and is 1 for the header, which is
+    all that putting records together needs. Lines end in a line feed, or in a carriage
+    return and a line feed if a file's lines do so.
+    """
+    split = ["_path", "_start"]
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.url_decode(F.regexp_replace("_metadata.file_name", "\\+", "%2B")).alias("file_name"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_place"),
+        F.regexp_replace("value", "\r\\z", "").alias("line"),
+    )
+    place = F.row_number().over(Window.partitionBy(*split).orderBy("_place"))
+    return lines.select("file_name", (F.col("_start") + place).cast("long").alias("line_no"), "line")
+
+
 def assemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """(file_name, line_no, line) -> (file_name, record_line_no, record).
 
     ``record_line_no`` is the line number where the record starts; the header is
-    the record that starts at line 1. Blank records (empty lines between records)
+    the record that starts at line 1. A quote that is never closed fails. Blank records (empty lines between records)
     are dropped, as CSV readers skip them.
     """
     unbounded = Window.unboundedPreceding
@@ -62,14 +83,19 @@ def assemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -
             "file_name",
             "_chunk",
             F.coalesce(F.sum("_chunk_odd").over(by_chunk.rowsBetween(unbounded, -1)), F.lit(0)).alias("_odd_before_chunk"),
+            F.sum("_chunk_odd").over(Window.partitionBy("file_name")).alias("_odd_in_file"),
         )
     )
+    # An odd number of quotes in all means that one is never closed; it would pull the
+    # rest of the file into one record.
+    unclosed = F.raise_error(F.concat(F.lit("malformed CSV: a quote is never closed in "), F.col("file_name"))).cast("long")
+    before_chunk = F.when(F.col("_odd_in_file") % 2 == 1, unclosed).otherwise(F.col("_odd_before_chunk"))
     in_chunk = Window.partitionBy("file_name", "_chunk").orderBy("line_no")
     marked = (
         base.join(chunk_parity, ["file_name", "_chunk"])
         .withColumn(
             "_odd_before",
-            F.col("_odd_before_chunk") + F.coalesce(F.sum("_odd").over(in_chunk.rowsBetween(unbounded, -1)), F.lit(0)),
+            before_chunk + F.coalesce(F.sum("_odd").over(in_chunk.rowsBetween(unbounded, -1)), F.lit(0)),
         )
         .withColumn("_start", F.when(F.col("_odd_before") % 2 == 0, F.col("line_no")))
         .withColumn("_last_start", F.max("_start").over(in_chunk.rowsBetween(unbounded, 0)))

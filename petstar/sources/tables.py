@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+if TYPE_CHECKING:
+    from petstar.sinks.tables import TableTarget
+
 STAR_TABLES = (
     "dim_customer",
     "dim_seller",
@@ -22,6 +27,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet files under ``path``, or None if there is no such folder yet. Any other
+    failure to read is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 @dataclass(frozen=True)
 class StarTables:
     """The star as lazily scanned DataFrames; each consumer prunes its own columns."""
@@ -39,5 +55,6 @@ class StarTables:
         return cls(**{t: read_table(spark, root, t) for t in STAR_TABLES})
 
     @classmethod
-    def from_mapping(cls, tables: dict[str, DataFrame]) -> "StarTables":
-        return cls(**{t: tables[t] for t in STAR_TABLES})
+    def stored_in(cls, spark: SparkSession, target: TableTarget) -> "StarTables":
+        """The star as published to a catalog or a database."""
+        return cls(**{t: target.read(spark, t) for t in STAR_TABLES})

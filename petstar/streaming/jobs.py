@@ -13,23 +13,20 @@ keeps running (a processing-time trigger), and reads the result back.
   that state off the JVM heap.
 * Deduplication keeps the seen sale keys in state (``dropDuplicates``) and appends
   each key's first row once.
-* The first purchase of a customer is a custom state (first date and that day's
-  revenue in cents) kept by ``applyInPandasWithState``.
+* The first purchase of a customer is read from its revenue per day, which the stream
+  keeps up to date.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StringType, StructField, StructType
 
 from petstar.functions.money import exact_sum
 from petstar.plans import star as S
 from petstar.sources.schema import CSV_SCHEMA, RAW_COLUMNS
+from petstar.sources.tables import read_if_present
 from petstar.streaming.state import KeyedLog, stream_dir
 
 # The 50 export columns and the text of a malformed record; with the folder that
@@ -43,16 +40,16 @@ FACT_COLUMNS = (
 )
 
 
-def read_table_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """A Parquet table (file or folder) as a stream of its files.
+def read_table_stream(spark: SparkSession, path: str, schema: StructType, max_files: int = 200) -> DataFrame:
+    """A Parquet table (one file, or a folder of files) as a stream of its files, at most
+    ``max_files`` in a micro-batch.
 
-    The path is watched as a glob (``<path>*``): the stream source accepts a
-    single-file table that way, and a folder table's new files are picked up.
+    The stream source takes a single file only by a pattern, so the path's last character
+    is written as a set of one: ``sales.parque[t]`` matches that table and no other.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(path.rstrip("/") + "*")
+    path = path.rstrip("/")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files))
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 # Transformations -------------------------------------------------------------------
@@ -91,46 +88,16 @@ def unique_sales(sales: DataFrame) -> DataFrame:
     return sales.dropDuplicates(["sale_key"])
 
 
-FIRST_PURCHASE_STATE = "first_dt date, cents long, priced boolean"
-FIRST_PURCHASE_OUT = "customer_key string, first_sale_dt date, first_day_revenue double"
+def customer_daily_revenue(sales: DataFrame) -> DataFrame:
+    """Exact revenue per customer and day with sales."""
+    dated = sales.where(F.col("sale_dt").isNotNull())
+    return dated.groupBy("customer_key", "sale_dt").agg(exact_sum("sale_total_price_num").cast("double").alias("revenue"))
 
 
-def first_purchases(sales: DataFrame) -> DataFrame:
-    """Per customer: earliest sale date and the exact revenue of that day.
-
-    Money is carried in integer cents (amounts have two decimals), so the sum is
-    exact in any arrival order. Only customers' dated rows enter the state.
-    """
-    # Defined here so that it is shipped to the executors by value, with no import
-    # of this package needed there.
-    def fold(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Fold new sales of one customer into (earliest date, cents on that date)."""
-        if state.exists:
-            first_dt, cents, priced = state.get
-        else:
-            first_dt, cents, priced = None, 0, False
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            earliest = pdf["sale_dt"].min()
-            on_day = pdf.loc[pdf["sale_dt"] == earliest, "_cents"]
-            day_cents, day_priced = int(on_day.sum(skipna=True)), bool(on_day.notna().any())
-            if first_dt is None or earliest < first_dt:
-                first_dt, cents, priced = earliest, day_cents, day_priced
-            elif earliest == first_dt:
-                cents, priced = cents + day_cents, priced or day_priced
-        state.update((first_dt, cents, priced))
-        revenue = cents / 100.0 if priced else None
-        yield pd.DataFrame({"customer_key": [key[0]], "first_sale_dt": [first_dt], "first_day_revenue": [revenue]})
-
-    dated = sales.where(F.col("sale_dt").isNotNull()).select(
-        "customer_key",
-        "sale_dt",
-        (F.col("sale_total_price_num").try_cast("decimal(18,2)") * 100).cast("long").alias("_cents"),
-    )
-    return dated.groupBy("customer_key").applyInPandasWithState(
-        fold, FIRST_PURCHASE_OUT, FIRST_PURCHASE_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+def first_purchases(days: DataFrame) -> DataFrame:
+    """Per customer: the earliest of its days with sales, and that day's revenue."""
+    first = days.groupBy("customer_key").agg(F.min("sale_dt").alias("first_sale_dt"), F.min_by("revenue", "sale_dt").alias("first_day_revenue"))
+    return first.select("customer_key", "first_sale_dt", "first_day_revenue")
 
 
 # Runners ---------------------------------------------------------------------------
@@ -193,9 +160,8 @@ class LateSaleFlagger:
         self.bound_days = bound_days
 
     def _latest_before(self, spark: SparkSession, batch_id: int):
-        try:
-            progress = spark.read.parquet(self.progress_path)
-        except Exception:
+        progress = read_if_present(spark, self.progress_path)
+        if progress is None:
             return None
         return progress.where(F.col("_batch") < batch_id).agg(F.max("latest_dt")).first()[0]
 
@@ -221,10 +187,8 @@ class LateSaleFlagger:
         )
 
     def result(self, spark: SparkSession) -> DataFrame:
-        try:
-            return spark.read.parquet(self.out_path).drop("_batch")
-        except Exception:
-            return spark.createDataFrame([], LATE_COLUMNS)
+        flagged = read_if_present(spark, self.out_path)
+        return spark.createDataFrame([], LATE_COLUMNS) if flagged is None else flagged.drop("_batch")
 
 
 def flag_late_sales(sales: DataFrame, flagger: LateSaleFlagger, checkpoint: str, available_now: bool = True, interval: str = "1 minute"):

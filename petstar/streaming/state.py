@@ -14,11 +14,12 @@ import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from petstar.sources.tables import read_if_present
+
 
 def stream_root(spark: SparkSession) -> str:
     """The shared folder for stream checkpoints and outputs.
@@ -55,9 +56,8 @@ class KeyedLog:
     def current(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The latest row of every key; empty (with ``schema``) before any batch."""
         columns: Sequence[str] = schema.fieldNames()
-        try:
-            log = spark.read.parquet(self.path)
-        except AnalysisException:
+        log = read_if_present(spark, self.path)
+        if log is None:
             return spark.createDataFrame([], schema)
         values = [c for c in columns if c not in self.keys]
         latest = log.groupBy(*self.keys).agg(

@@ -11,7 +11,9 @@ from py4j.protocol import Py4JJavaError
 
 from petstar import runs
 from petstar.plans.ingest import raw_from_csv_lines
+from petstar.sources.csv_lines import read_csv_files
 from petstar.sources.schema import CSV_COLUMNS, RAW_COLUMNS
+from petstar.sources.tables import read_table
 
 
 def _python_records(data_dir):
@@ -88,3 +90,28 @@ def test_failed_load_keeps_published_table(spark, tmp_path):
     with pytest.raises((PySparkException, Py4JJavaError)):
         CatalogTarget(root=str(tmp_path / "tables")).write(raw_from_csv_lines(bad), "raw_keep_check")
     assert target.read(spark, "raw_keep_check").count() == 1
+
+
+def test_quote_that_is_never_closed_fails_the_load(spark):
+    header = ",".join(CSV_COLUMNS)
+    lines = [header, ",".join(["1", '"open'] + ["v"] * 48), ",".join(["2"] + ["v"] * 49)]
+    df = spark.createDataFrame([("f.csv", i + 1, line) for i, line in enumerate(lines)], "file_name string, line_no bigint, line string")
+    with pytest.raises((PySparkException, Py4JJavaError), match="never closed"):
+        raw_from_csv_lines(df).collect()
+
+
+@pytest.mark.parametrize("split_bytes", ["4k", "128m"])
+def test_csv_files_give_the_same_rows_as_their_lines(spark, sf001, tmp_path, split_bytes):
+    """One large file beside small ones, read whole and split over many tasks."""
+    lines = read_table(spark, sf001, "csv_lines")
+    by_file = {}
+    for r in lines.collect():
+        by_file.setdefault(r.file_name, []).append((r.line_no, r.line))
+    for k, (name, rows) in enumerate(by_file.items()):
+        (tmp_path / name).write_text("".join(line + ("\r\n" if k == 0 else "\n") for _, line in sorted(rows)), newline="")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        got = raw_from_csv_lines(read_csv_files(spark, str(tmp_path))).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(repr, got)) == sorted(map(repr, raw_from_csv_lines(lines).collect()))

@@ -2,6 +2,8 @@
 
 import os
 
+import pyarrow.parquet as pq
+
 from petstar import runs
 from petstar.plans import star as S
 from petstar.sources.tables import read_table
@@ -31,13 +33,21 @@ def test_dedup_keeps_one_row_per_sale_key(spark, odd):
     assert runs.streaming_sale_dedup(spark, odd).count() == out.count()
 
 
+def test_stream_reads_no_other_table_whose_name_starts_alike(spark, tmp_path, odd):
+    sales = pq.read_table(os.path.join(odd, "fact_sales.parquet"))
+    for name in ("fact_sales.parquet", "fact_sales.parquet_old.parquet"):
+        pq.write_table(sales, tmp_path / name)
+    got = runs.streaming_monthly_revenue(spark, str(tmp_path))
+    _same(got, ST.monthly_revenue(read_table(spark, odd, "fact_sales")))
+
+
 def test_stream_over_files_arriving_one_by_one(spark, tmp_path, odd):
     """Sales split into several files, taken one file per micro-batch."""
     fact = read_table(spark, odd, "fact_sales")
     landing = str(tmp_path / "landing")
-    for i, part in enumerate(fact.randomSplit([1.0, 1.0, 1.0], seed=7)):
-        part.coalesce(1).write.mode("overwrite").parquet(os.path.join(landing, f"f{i}"))
-    stream = ST.read_table_stream(spark, landing + "/*", fact.schema, max_files=1)
+    for part in fact.randomSplit([1.0, 1.0, 1.0], seed=7):
+        part.coalesce(1).write.mode("append").parquet(landing)
+    stream = ST.read_table_stream(spark, landing, fact.schema, max_files=1)
     from petstar.streaming.state import KeyedLog
 
     log = KeyedLog(str(tmp_path / "monthly"), ("year", "month"))
