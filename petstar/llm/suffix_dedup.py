@@ -6,12 +6,12 @@ document with a smaller id, or before it in the same document.
 Sorting every suffix of a corpus would take many times its size, so suffixes are first
 divided into buckets by the smallest hash of the 32-byte strings inside their first
 ``length`` bytes. Equal strings fall into the same bucket, neighbouring suffixes mostly
-too, and a bucket that only one place fills has no repeat and is dropped. What is left
-travels as pieces of text. Each task then sorts its suffixes one block of leading bytes
-at a time. Suffixes that agree for a whole period of a difference cover are a long tie:
-some offset inside the period puts both on sampled positions, whose ranks were worked
-out before, and these decide without reading on. Memory is bounded by one block's keys
-and the ranks of the sample.
+too, and a bucket that only one place fills has no repeat and is dropped, unless that
+place repeats itself. What is left travels as pieces of text. Each task then sorts its
+suffixes one block of leading bytes at a time. Suffixes that agree for a whole period of
+a difference cover are a long tie: some offset inside the period puts both on sampled
+positions, whose ranks were worked out before, and these decide without reading on.
+Memory is bounded by one block's keys and the ranks of the sample.
 """
 
 from __future__ import annotations
@@ -50,31 +50,41 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(31))) * _ODD
 
 
-def suffix_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _sliding_minimum(values: np.ndarray, window: int) -> np.ndarray:
+    width = 1
+    while 2 * width <= window:
+        values = np.minimum(values[:-width], values[width:])
+        width *= 2
+    rest = window - width
+    return np.minimum(values[:-rest], values[rest:]) if rest else values
+
+
+def suffix_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of neighbouring suffixes that share a bucket: ``start``, ``n``, ``bucket``,
-    and ``content``, a hash of the ``n + length - 1`` bytes that they reach."""
+    ``content``, a hash of the ``n + length - 1`` bytes that they reach, and ``loops``:
+    0 if no string of the run comes again inside it, as a short phrase said over and over
+    would. A string that does so holds its smallest hash twice."""
     hashes = gram_hashes(data)
     # The low bits tell apart places inside one string, so that a run of suffixes ends
     # where its smallest hash moves to another place.
-    smallest = (hashes & ~PLACE) | (np.arange(len(hashes), dtype=np.uint64) & PLACE)
-    window, width = length - GRAM + 1, 1
-    while 2 * width <= window:
-        smallest = np.minimum(smallest[:-width], smallest[width:])
-        width *= 2
-    if rest := window - width:
-        smallest = np.minimum(smallest[:-rest], smallest[rest:])
+    place = np.arange(len(hashes), dtype=np.uint64) & PLACE
+    smallest = _sliding_minimum((hashes & ~PLACE) | place, length - GRAM + 1)
+    furthest = _sliding_minimum((hashes & ~PLACE) | (PLACE - place), length - GRAM + 1)
+    twice = (smallest & PLACE) + (furthest & PLACE) != PLACE
     start = np.flatnonzero(np.concatenate([[True], smallest[1:] != smallest[:-1]]))
     n = np.diff(start, append=len(smallest))
     last = start + n + length - 1 - GRAM
     content = n.astype(np.uint64)
     for offset in range(0, 2 * length, GRAM):
         content = _mixed(content + hashes[np.minimum(start + offset, last)])
-    return start, n, (smallest[start] >> np.uint64(7)).astype(np.int64), content.view(np.int64)
+    loops = np.logical_or.reduceat(twice, start).astype(np.int64)
+    return start, n, (smallest[start] >> np.uint64(7)).astype(np.int64), content.view(np.int64), loops
 
 
 def bucket_runs(docs: DataFrame, length: int) -> DataFrame:
-    """``id``, ``start``, ``n``, ``bucket`` and ``content`` of all runs of all texts."""
-    names = ["id", "start", "n", "bucket", "content"]
+    """``id``, ``start``, ``n``, ``bucket``, ``content`` and ``loops`` of all runs of all
+    texts."""
+    names = ["id", "start", "n", "bucket", "content", "loops"]
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,9 +204,9 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def _shared_runs(named: DataFrame, length: int) -> DataFrame:
-    """The runs whose bucket has other places too."""
+    """The runs whose bucket has other places too, or that repeat themselves."""
     runs = bucket_runs(named, length)
-    shared = runs.groupBy("bucket").agg(F.count(F.lit(1)).alias("places")).where("places > 1").select("bucket")
+    shared = runs.groupBy("bucket").agg(F.count(F.lit(1)).alias("places"), F.max("loops").alias("_l")).where("places > 1 or _l > 0").select("bucket")
     return written(runs.join(shared, "bucket"), "shared-runs")
 
 
@@ -204,13 +214,14 @@ def _affected_texts(named: DataFrame, runs: DataFrame, length: int) -> DataFrame
     """``id``, ``text``, ``copies`` and ``open``: the documents that share something.
 
     Of equal pieces all but the first repeat it from end to end: these are ``copies``. A
-    first piece is ``open`` if its bucket has pieces with other content."""
+    first piece is ``open`` if its bucket has pieces with other content, or if it repeats
+    itself."""
     earliest = runs.groupBy("bucket", "content").agg(F.min(F.struct("id", "start")).alias("first"))
     various = earliest.groupBy("bucket").agg(F.count(F.lit(1)).alias("contents"))
     placed = runs.join(earliest.join(various, "bucket"), ["bucket", "content"])
     is_first = (F.col("id") == F.col("first.id")) & (F.col("start") == F.col("first.start"))
     span = F.struct("start", (F.col("start") + F.col("n") + length - 1).alias("end"))
-    by_doc = placed.where(~is_first | (F.col("contents") > 1)).groupBy("id").agg(
+    by_doc = placed.where(~is_first | (F.col("contents") > 1) | (F.col("loops") > 0)).groupBy("id").agg(
         F.collect_list(F.when(~is_first, span)).alias("copies"), F.collect_list(F.when(is_first, F.struct("bucket", "start", "n"))).alias("open")
     )
     return written(named.join(by_doc, "id"), "affected-texts")

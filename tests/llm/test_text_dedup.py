@@ -104,6 +104,17 @@ def test_repeats_equal_a_plain_search(spark, task_bytes):
     assert got == want
 
 
+def test_phrases_said_over_and_over_in_one_text(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(60):
+        phrase = "".join(_words(rng, 2)) + " "
+        rows.append((i, " ".join(_words(rng, rng.randint(5, 60))) + " " + phrase * (rng.randint(110, 170) // len(phrase) + 1) + " ".join(_words(rng, 30)), 1, ""))
+    got = {r.id: (bytes(r.kept), r.starts, r.ends) for r in remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()}
+    want = {k: v for k, v in _without_repeats({i: t.encode() for i, t, _, _ in rows}).items() if v[1]}
+    assert got == want and len(want) > 30
+
+
 def test_repeats_of_empty_tables_and_repeated_ids(spark):
     assert remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(1, "a" * 30 + "b" * 90, 0, "")] * 3 + [(2, "b" * 90, 0, "")]
