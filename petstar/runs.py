@@ -20,6 +20,7 @@ from petstar.plans import approx as AP
 from petstar.plans import baskets as B
 from petstar.plans import checks as C
 from petstar.plans import graph as G
+from petstar.plans import history as H
 from petstar.plans import marts as M
 from petstar.plans import models as MO
 from petstar.plans import reports as R
@@ -274,6 +275,19 @@ def category_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.category_month_revenue(_star(spark, data_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.customer_cohort_retention(_star(spark, data_dir))
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the spans of days over which each product sold at one price."""
+    return _publish(spark, H.product_price_history(_star(spark, data_dir)), "product_price_history")
+
+
+def revenue_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.revenue_seasonality(_star(spark, data_dir))
+
+
 def store_month_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.store_month_running_revenue(_star(spark, data_dir))
 
