@@ -6,15 +6,20 @@ k-mers and keeps them in text order, so two texts share a sketch entry with a ch
 that follows their edit similarity, not only their common vocabulary. Texts that share
 an entry are aligned word by word inside the band that the least similarity allows.
 
-Equal texts are one class from the start. In each sketch entry, texts are aligned with
-the entry's first text, never all with all; those it does not match are divided by a
-further sketch entry and compared again. Groups are what links connect.
+Equal texts are one class from the start. In each sketch entry, texts are first aligned
+with the entry's first text. Then all pairs of an entry that these links do not connect
+are compared: counts of words rule out most of them, and the rest are aligned. So work
+grows with the square of an entry only where many of its texts are not near copies.
+Groups are what links connect.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +32,8 @@ SKETCHES = 32
 # Each word becomes one character for the alignment, from a range without surrogates.
 # Two different words share a character once in 53,248 pairs.
 FIRST_CHARACTER, CHARACTERS = 0x800, 0xD800 - 0x800
+# Longs that hold the bits of odd counts.
+ODD_LONGS = 16
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_WEIGHTS = np.cumprod(np.full(256, 0x100000001B3, np.uint64))
 _VISIBLE = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
@@ -99,17 +106,23 @@ def sketch(text: Column, k: int = WORDS, sketches: int = SKETCHES) -> Column:
     return entries(text)
 
 
-def word_characters(text: Column) -> Column:
-    """The text with one character for each word."""
+def aligned_form(text: Column) -> Column:
+    """``words``, the text with one character for each word, and ``odd``, which has one
+    bit for each remainder of these characters: whether it occurs an odd number of times."""
 
-    @F.arrow_udf("string")
-    def characters(texts: pa.Array) -> pa.Array:
-        return pa.array(
-            [(word_hashes(t or "") % np.uint64(CHARACTERS) + np.uint64(FIRST_CHARACTER)).astype("<u4").tobytes().decode("utf-32-le") for t in texts.to_pylist()],
-            pa.string(),
-        )
+    @F.arrow_udf("struct<words: string, odd: array<long>>")
+    def form(texts: pa.Array) -> pa.Array:
+        words, odd = [], []
+        for text in texts.to_pylist():
+            characters = word_hashes(text or "") % np.uint64(CHARACTERS) + np.uint64(FIRST_CHARACTER)
+            words.append(characters.astype("<u4").tobytes().decode("utf-32-le"))
+            counts = np.bincount(characters.astype(np.int64) % (64 * ODD_LONGS), minlength=64 * ODD_LONGS)
+            odd.append(np.packbits((counts & 1).astype(bool)).view(np.int64))
+        ends = pa.array(np.arange(len(odd) + 1) * ODD_LONGS, pa.int32())
+        bits = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int64), *odd])))
+        return pa.StructArray.from_arrays([pa.array(words, pa.string()), bits], ["words", "odd"])
 
-    return characters(text)
+    return form(text)
 
 
 def aligned(a: Column, b: Column, similarity: float) -> Column:
@@ -120,12 +133,63 @@ def aligned(a: Column, b: Column, similarity: float) -> Column:
     return (longest - shortest <= allowed) & (F.call_function("levenshtein", a, b, allowed) >= 0)
 
 
+def _to_align(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The pairs of a cell that are not connected and may be similar: one edit changes the
+    length by at most one word, and at most two of the odd counts. A pair with several
+    common entries is left to the first one."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).combine_chunks()
+        ids, component, block, entry, i, j = (rows[c].to_numpy() for c in ("id", "component", "block", "entry", "i", "j"))
+        odd, sketches = (rows[c].combine_chunks().flatten().to_numpy().reshape(len(ids), -1) for c in ("odd", "sketch"))
+        odd = odd.view(np.uint64)  # of signed numbers, the bits of the absolute value are counted
+        lengths = pc.utf8_length(rows["words"]).to_numpy()
+        turn = (sketches[0] == entry[0]).argmax()
+        found, waiting = [], 0
+        second = np.flatnonzero(block == j[0])
+        for row in np.flatnonzero(block == i[0]):
+            others = second[second > row] if i[0] == j[0] else second
+            others = others[component[others] != component[row]]
+            allowed = np.floor(np.maximum(lengths[others], lengths[row]) * (1 - similarity) + 1e-9)
+            changed = np.bitwise_count(odd[others] ^ odd[row]).sum(axis=1, dtype=np.int64)
+            others = others[(np.abs(lengths[others] - lengths[row]) <= allowed) & (changed <= 2 * allowed)]
+            others = others[(sketches[others] == sketches[row]).argmax(axis=1) == turn]
+            found.append((np.full(len(others), row), others))
+            waiting += len(others)
+            if waiting > 2000:
+                yield batch(rows, ids, found)
+                found, waiting = [], 0
+        if waiting:
+            yield batch(rows, ids, found)
+
+    def batch(rows: pa.Table, ids: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        a, b = (np.concatenate(side) for side in zip(*found))
+        words = rows["words"].combine_chunks()
+        return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), words.take(pa.array(a)), words.take(pa.array(b))], ["a", "b", "w1", "w2"])
+
+    return pairs
+
+
+def _near_in_entries(members: DataFrame, forms: DataFrame, similarity: float, cell_rows: int) -> DataFrame:
+    """All similar pairs (a, b) of texts that share an entry and differ in ``component``.
+
+    The members of a large entry fall into blocks, and each two blocks are compared in a
+    cell of their own."""
+    sizes = members.groupBy("entry").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("_c1"), F.max("component").alias("_c2"))
+    rows = members.join(sizes.where("_c1 <> _c2").select("entry", F.floor(F.col("n") / cell_rows).alias("last")), "entry")
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("last") + 1)).join(forms, "id")
+    cells = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
+    cells = cells.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("other", "last")
+    pairs = cells.groupBy("entry", "i", "j").applyInArrow(_to_align(similarity), "a long, b long, w1 string, w2 string")
+    return pairs.where(aligned(F.col("w1"), F.col("w2"), similarity)).select("a", "b")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     similarity: float = SIMILARITY,
     id_col: str = "doc_id",
     text_col: str = "text",
-    depth: int = 3,
+    cell_rows: int = 500,
 ) -> DataFrame:
     """``doc_id``, ``group_id`` (the smallest id of its group) and ``kept`` for every id.
 
@@ -141,27 +205,20 @@ def near_duplicate_groups(
     classes = narrow.groupBy("class").agg(F.min("id").alias("first"))
     firsts = narrow.join(classes, (F.col("id") == F.col("first")) & (narrow["class"] == classes["class"])).select("id", "sketch")
 
-    entries = firsts.select("id", "sketch", F.posexplode("sketch").alias("turn", "entry")).select(
-        "id", "turn", "entry", *[F.col("sketch")[(F.col("turn") + j) % SKETCHES].alias(f"next{j}") for j in range(1, depth)]
-    )
-    crowded = entries.groupBy("turn", "entry").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("turn", "entry")
-    open_rows = settled(entries.join(crowded, ["turn", "entry"]))
-    met = open_rows.select("id").distinct()
-    words = settled(named.join(met, "id", "left_semi").select("id", word_characters(F.col("text")).alias("words")).groupBy("id").agg(F.min("words").alias("words")))
-
-    links, key = None, ["turn", "entry"]
-    for level in range(depth):
-        leaders = open_rows.groupBy(*key).agg(F.min("id").alias("leader"))
-        compared = open_rows.join(leaders, key).where("id <> leader")
-        pairs = compared.select("id", "leader").distinct()
-        left, right = words.withColumnRenamed("words", "w1"), words.select(F.col("id").alias("leader"), F.col("words").alias("w2"))
-        near = pairs.join(left, "id").join(right, "leader").where(aligned(F.col("w1"), F.col("w2"), similarity))
-        near = settled(near.select(F.col("id").alias("a"), F.col("leader").alias("b")))
-        links = near if links is None else links.unionByName(near)
-        if level + 1 < depth:
-            key = [*key, f"next{level + 1}"]
-            apart = (F.col("id") == F.col("a")) & (F.col("leader") == F.col("b"))
-            open_rows = settled(compared.join(near, apart, "left_anti").drop("leader"))
+    entries = firsts.select("id", F.explode("sketch").alias("entry"))
+    crowded = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("entry")
+    members = settled(entries.join(crowded, "entry"))
+    met = members.select("id").distinct()
+    forms = named.join(met, "id", "left_semi").select("id", aligned_form(F.col("text")).alias("_f")).groupBy("id").agg(F.min("_f").alias("_f"))
+    forms = settled(forms.select("id", "_f.*").join(firsts, "id"))
+
+    led = members.join(members.groupBy("entry").agg(F.min("id").alias("leader")), "entry").where("id <> leader")
+    left, right = forms.select("id", F.col("words").alias("w1")), forms.select(F.col("id").alias("leader"), F.col("words").alias("w2"))
+    pairs = led.select("id", "leader").distinct().join(left, "id").join(right, "leader")
+    links = settled(pairs.where(aligned(F.col("w1"), F.col("w2"), similarity)).select(F.col("id").alias("a"), F.col("leader").alias("b")))
+    # A leader has met its whole entry; the others still have to meet each other.
+    met = led.select("id", "entry").join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    links = links.unionByName(_near_in_entries(settled(met), forms, similarity, cell_rows))
     groups = connected_components(links)
     found = narrow.select("id", "class").join(classes, "class").join(groups.withColumnRenamed("id", "first"), "first", "left")
     group = F.coalesce("component", "first")

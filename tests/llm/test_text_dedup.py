@@ -50,6 +50,20 @@ def test_near_copies_fall_into_one_group(spark):
     assert got == want
 
 
+def test_copies_among_texts_of_the_same_paragraphs(spark):
+    rng = random.Random(4)
+    paragraphs = [_words(rng, 10) for _ in range(12)]
+    rows = []
+    for i in range(500):
+        text = sum(rng.sample(paragraphs, 12), [])
+        copy = list(text)
+        for place in rng.sample(range(len(copy)), 3):
+            copy[place] = "changed"
+        rows += [(i, " ".join(text), 1, ""), (i + 500, " ".join(copy), 1, "")]
+    got = {r.doc_id: r.group_id for r in near_duplicate_groups(spark.createDataFrame(rows, SCHEMA), cell_rows=100).collect()}
+    assert [i for i in range(500) if got[i] != got[i + 500]] == []
+
+
 def test_texts_without_words_and_repeated_rows(spark):
     rows = [(1, None, 0, ""), (2, None, 0, ""), (3, "", 0, ""), (4, "", 0, ""), (5, "one", 0, ""), (6, "one", 0, ""), (6, "one", 0, ""), (7, "one  two", 0, ""), (8, "one two", 0, ""), (9, "x" * 100_000, 0, "")]
     got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
