@@ -64,6 +64,14 @@ def test_copies_among_texts_of_the_same_paragraphs(spark):
     assert [i for i in range(500) if got[i] != got[i + 500]] == []
 
 
+def test_an_original_links_variants_that_differ_from_each_other(spark):
+    rng = random.Random(6)
+    sections = [_words(rng, 40) for _ in range(9)]
+    rows = [(i, " ".join(sum(sections[: i % 9] + [_words(rng, 40)] + sections[i % 9 + 1 :], [])), 1, "") for i in range(90)]
+    rows.append((90, " ".join(sum(sections, [])), 1, ""))
+    assert {r.group_id for r in near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()} == {0}
+
+
 def test_texts_without_words_and_repeated_rows(spark):
     rows = [(1, None, 0, ""), (2, None, 0, ""), (3, "", 0, ""), (4, "", 0, ""), (5, "one", 0, ""), (6, "one", 0, ""), (6, "one", 0, ""), (7, "one  two", 0, ""), (8, "one two", 0, ""), (9, "x" * 100_000, 0, "")]
     got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
