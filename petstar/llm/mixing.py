@@ -59,16 +59,16 @@ def _rounding(last_level: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
 def _round_together(items: pd.DataFrame, last_level: bool) -> pd.DataFrame:
     """Round the fractions of one block, largest documents first, by their fixed draws.
 
-    ``extra`` becomes 0 or 1. Below the last level, the smallest document stays open
-    and takes on what is still owed."""
+    ``extra`` becomes 0 or 1. Below the last level, the smallest document with words stays
+    open and takes on what is still owed."""
     items = items.sort_values(["size", "draw", "doc_id"], ascending=[False, True, True], ignore_index=True)
     owed, extras, opens = 0.0, [], []
-    ends = len(items) - 1
+    ends = int((items["size"] > 0).sum()) - 1
     for k, (size, share, draw) in enumerate(zip(items["size"].tolist(), items["share"].tolist(), items["draw"].tolist())):
         wish = share + (owed / size if size else 0.0)
         is_open = k == ends and not last_level
         extra = 0 if is_open else int(draw < wish)
-        owed = (wish - extra) * size
+        owed = (wish - extra) * size if size else owed
         extras.append(extra)
         opens.append(is_open)
         if is_open:

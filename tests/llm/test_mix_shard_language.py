@@ -4,11 +4,12 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from petstar.llm import language_id
-from petstar.llm.mixing import mix_sources
+from petstar.llm.mixing import _round_together, mix_sources
 from petstar.llm.sharding import assign_shards, jump_hash
 from tests.conftest import data_root
 
@@ -53,6 +54,14 @@ def test_mix_meets_each_source_target(spark, block_rows):
     assert len(got) == len(rows)
 
 
+def test_a_text_without_words_does_not_lose_what_a_block_owes():
+    items = pd.DataFrame({"doc_id": [1, 2, 3], "size": [1000, 10, 0], "share": 0.5, "draw": [0.4, 0.3, 0.2]})
+    done = _round_together(items, last_level=False)
+    still_open = done[done["open"]]
+    assert still_open["doc_id"].tolist() == [2]
+    assert (done["extra"] * done["size"]).sum() + (still_open["share"] * still_open["size"]).sum() == pytest.approx(505)
+
+
 def test_mix_of_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, n int")
     assert mix_sources(docs, F.col("n")).count() == 0
