@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petstar.llm import bpe, embedding_dedup, language_id, minhash_dedup, mixing, sharding, suffix_dedup, token_files, topk_search
+from petstar.llm import bpe, embedding_dedup, exact_dedup, language_id, minhash_dedup, mixing, sharding, suffix_dedup, token_files, topk_search
 from petstar.llm.storage import new_folder, settled
 from petstar.sources.tables import read_table
 
@@ -100,3 +100,9 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
     )
     return sharding.assign_shards(rows, "doc_id", SHARDS).select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def identical_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of each group with the same text: the one with the largest id."""
+    found = exact_dedup.duplicate_texts(read_table(spark, data_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", "text_sha256")
