@@ -8,8 +8,25 @@ repeat its work nor depend on the executors that did it, and plans stay short.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries made and run in here delete their shuffle files when they end, instead of
+    when the garbage collector notices. For queries whose result is stored: nothing
+    reads those files again, and a job of many steps needs the disk of its largest one."""
+    before = spark.conf.get(_REMOVE_SHUFFLES, "false")
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLES, before)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -23,4 +40,5 @@ def materialize(df: DataFrame) -> DataFrame:
         if context.master != "local" and not context.master.startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="petstar-checkpoints-"))
-    return df.checkpoint(eager=True)
+    with shuffles_removed(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)
