@@ -25,31 +25,31 @@ from petstar.llm.storage import settled, written
 BUCKET_BYTES = 32 << 20
 # Beyond so many bucketfuls, buckets grow instead of the directory, which every task holds.
 BUCKETS = 1 << 16
-# The most leading bits that the directory looks at.
-DEPTH = 18
+# So many bits more than evenly filled buckets need may tell full ones apart.
+SPARE_BITS = 3
 
 
-def directory(loads: DataFrame, bucket_bytes: int) -> DataFrame:
+def directory(loads: DataFrame, bucket_bytes: int, depth: int) -> DataFrame:
     """``slot`` and ``owner`` (from 0) for the slots of the deepest directory in use.
 
-    ``loads`` holds the ``bytes`` of every ``key``. A slot's bucket is the shortest prefix
+    ``loads`` holds the ``bytes`` of every ``key``; a slot is its first ``depth`` bits. A slot's bucket is the shortest prefix
     of its bits whose texts fit; one that is still too full at the last bit stays so.
     """
-    slots = loads.groupBy(_slot("key").alias("slot")).agg(F.sum("bytes").alias("bytes"))
-    slots = settled(slots)  # at most 2 ** DEPTH rows
-    depths = slots.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(DEPTH))))
-    prefix = F.expr(f"shiftright(slot, {DEPTH} - depth)").alias("prefix")
+    slots = loads.groupBy(_slot("key", depth).alias("slot")).agg(F.sum("bytes").alias("bytes"))
+    slots = settled(slots)  # at most 2 ** depth rows
+    depths = slots.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(depth))))
+    prefix = F.expr(f"shiftright(slot, {depth} - depth)").alias("prefix")
     buckets = depths.groupBy("depth", prefix).agg(F.sum("bytes").alias("bytes"))
-    fitting = buckets.where((F.col("bytes") <= bucket_bytes) | (F.col("depth") == DEPTH)).select("depth", "prefix")
+    fitting = buckets.where((F.col("bytes") <= bucket_bytes) | (F.col("depth") == depth)).select("depth", "prefix")
     bucket = F.min(F.struct("depth", "prefix")).alias("bucket")
     found = depths.select("slot", "depth", prefix).join(fitting, ["depth", "prefix"]).groupBy("slot").agg(bucket)
     # One row per slot, so one window task is fine.
-    in_order = Window.orderBy(F.expr(f"shiftleft(bucket.prefix, {DEPTH} - bucket.depth)"))
+    in_order = Window.orderBy(F.expr(f"shiftleft(bucket.prefix, {depth} - bucket.depth)"))
     return found.select("slot", (F.dense_rank().over(in_order) - 1).alias("owner"))
 
 
-def _slot(key: str) -> Column:
-    return F.shiftrightunsigned(key, 64 - DEPTH).cast("int")
+def _slot(key: str, depth: int) -> Column:
+    return F.shiftrightunsigned(key, 64 - depth).cast("int")
 
 
 def duplicate_texts(
@@ -68,13 +68,14 @@ def duplicate_texts(
 
     volume = index.agg(F.sum("bytes")).first()[0] or 0
     bucket_bytes = max(bucket_bytes, volume // BUCKETS)
+    depth = max(1, (volume // bucket_bytes).bit_length() + SPARE_BITS)
     loads = index.groupBy("key").agg(F.sum("bytes").alias("bytes"))
     heavy = settled(loads.where(F.col("bytes") > bucket_bytes).select("key"))  # at most BUCKETS rows
-    owners = settled(directory(loads.where(F.col("bytes") <= bucket_bytes), bucket_bytes))
+    owners = settled(directory(loads.where(F.col("bytes") <= bucket_bytes), bucket_bytes, depth))
 
     group = [F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")]
     digest = F.sha2("text", 256).alias("text_sha256")
-    light = rows.join(F.broadcast(heavy), "key", "left_anti").withColumn("slot", _slot("key")).join(F.broadcast(owners), "slot")
+    light = rows.join(F.broadcast(heavy), "key", "left_anti").withColumn("slot", _slot("key", depth)).join(F.broadcast(owners), "slot")
     tasks = (owners.agg(F.max("owner")).first()[0] or 0) + 1
     chained = light.repartitionById(tasks, F.col("owner")).groupBy("owner", "key", "text").agg(*group)
     chained = chained.where("group_size > 1").select("key", digest, "keep_id", "group_size")

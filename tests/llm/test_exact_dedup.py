@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from petstar.llm.exact_dedup import DEPTH, directory, duplicate_texts
+from petstar.llm.exact_dedup import directory, duplicate_texts
 
 SCHEMA = "doc_id long, text string, key string, owner int, text_sha256 string"
 
@@ -44,8 +44,8 @@ def test_no_rows(spark):
 
 def test_full_buckets_split(spark):
     keys = [(k << 56, 10) for k in range(-128, 0)] + [(k << 40, 10) for k in range(8)]
-    found = directory(spark.createDataFrame(keys, "key long, bytes long"), 40)
-    loads = spark.createDataFrame(keys, "key long, bytes long").withColumn("slot", F.shiftrightunsigned("key", 64 - DEPTH).cast("int"))
+    found = directory(spark.createDataFrame(keys, "key long, bytes long"), 40, 18)
+    loads = spark.createDataFrame(keys, "key long, bytes long").withColumn("slot", F.shiftrightunsigned("key", 64 - 18).cast("int"))
     by_owner = {r[0]: r[1] for r in loads.join(found, "slot").groupBy("owner").sum("bytes").collect()}
     assert sorted(by_owner) == list(range(len(by_owner))) and sum(by_owner.values()) == 1360
     # Eight keys agree in all the bits that the directory has: they stay together.
