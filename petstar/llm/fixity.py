@@ -4,7 +4,8 @@ Web pages are kept as WARC records at fixed offsets of archives. To find out whe
 replicas still agree, each record is hashed, hashes of neighbouring records are hashed
 into one per range of offsets, those into wider ranges, and so on up to one root per
 archive. Replicas compare roots; only where these differ are the ranges below compared,
-down to the damaged records. Everything runs on built-in expressions.
+down to the damaged records. Records are hashed where they are read; only the hashes are
+sorted and compared. Everything runs on built-in expressions.
 """
 
 from __future__ import annotations
@@ -34,30 +35,39 @@ def warc_record(url: Column, payload: Column, record_id: Column) -> Column:
 
 
 def archive_pages(pages: DataFrame, archive_rows: int = 10_000, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html") -> DataFrame:
-    """``archive``, ``offset``, ``length``, ``record_id`` and ``record`` of every page.
+    """``archive``, ``record_id`` and ``record`` of every page.
 
-    Pages are dealt to archives of about ``archive_rows`` records by a hash of their id
-    and follow each other there by id; rows that repeat an id are separate records."""
+    Pages are dealt to archives of about ``archive_rows`` records by a hash of their id and
+    address; rows that repeat an id are separate records."""
     archives = pages.count() // archive_rows + 1
     record_id = F.coalesce(F.col(id_col).cast("string"), F.lit(""))
-    records = pages.select(
-        F.pmod(F.xxhash64(id_col), F.lit(archives)).alias("archive"),
+    return pages.select(
+        F.pmod(F.xxhash64(id_col, url_col), F.lit(archives)).alias("archive"),
         F.col(id_col).cast("long").alias("record_id"),
         warc_record(F.col(url_col), F.col(payload_col), record_id).alias("record"),
-    ).withColumn("length", F.octet_length("record").cast("long"))
-    order = Window.partitionBy("archive").orderBy("record_id", "record").rowsBetween(Window.unboundedPreceding, -1)
-    return records.select("archive", F.coalesce(F.sum("length").over(order), F.lit(0)).alias("offset"), "length", "record_id", "record")
+    )
+
+
+def record_hash(record: Column) -> Column:
+    return F.sha2(F.coalesce(record, F.lit("")), 256)
+
+
+def placed_records(records: DataFrame) -> DataFrame:
+    """Add the ``offset`` of every record in its archive, where records follow each other
+    by id. ``records`` has ``archive``, ``record_id``, ``length`` (bytes) and ``hash``."""
+    order = Window.partitionBy("archive").orderBy("record_id", "hash").rowsBetween(Window.unboundedPreceding, -1)
+    return records.withColumn("offset", F.coalesce(F.sum("length").over(order), F.lit(0)))
 
 
 def _tree(records: DataFrame, levels: int) -> list[DataFrame]:
-    """Hashes by archive and range, from the records up to the archives' roots."""
-    leaf = F.sha2(F.coalesce("record", F.lit("")), 256)
-    level = settled(records.select("archive", F.col("offset").alias("node"), "record_id", "length", leaf.alias("hash")))
+    """Hashes by archive and range, from the records up to the archives' roots. Each level
+    is stored and made from the one below."""
+    level = settled(records.select("archive", F.col("offset").alias("node"), "record_id", "length", "hash"))
     tree, width = [level], LEAF_BYTES
     for _ in range(levels):
         children = F.sort_array(F.collect_list(F.struct("node", "hash")))
         level = level.groupBy("archive", F.floor(F.col("node") / width).alias("parent")).agg(F.sha2(children.cast("string"), 256).alias("hash"))
-        level = level.withColumnRenamed("parent", "node")
+        level = settled(level.withColumnRenamed("parent", "node"))
         tree.append(level)
         width = FAN_OUT
     return tree
@@ -67,7 +77,7 @@ def fixity_audit(expected: DataFrame, replica: DataFrame) -> DataFrame:
     """The records on which two replicas differ: ``archive``, ``offset``, ``length``,
     ``record_id`` and ``status``.
 
-    Both sides have the columns of ``archive_pages``. ``changed`` records differ in
+    Both sides have ``archive``, ``offset``, ``length``, ``record_id`` and ``hash``. ``changed`` records differ in
     content, ``missing`` ones are only in ``expected`` and ``extra`` ones only in
     ``replica``. Records that share an offset are compared one by one by their hash.
     """
