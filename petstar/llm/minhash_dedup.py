@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from petstar.llm.alignment import within
 from petstar.llm.components import connected_components
 from petstar.llm.storage import settled
 
@@ -34,6 +35,7 @@ SKETCHES = 32
 FIRST_CHARACTER, CHARACTERS = 0x800, 0xD800 - 0x800
 # Longs that hold the bits of odd counts.
 ODD_LONGS = 16
+LONG_WORDS = 5000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_WEIGHTS = np.cumprod(np.full(256, 0x100000001B3, np.uint64))
 _VISIBLE = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
@@ -99,7 +101,8 @@ def order_sketch(text: str, k: int = WORDS, sketches: int = SKETCHES) -> np.ndar
 def sketch(text: Column, k: int = WORDS, sketches: int = SKETCHES) -> Column:
     @F.arrow_udf("array<long>")
     def entries(texts: pa.Array) -> pa.Array:
-        found = [order_sketch(t or "", k, sketches) for t in texts.to_pylist()]
+        found = [order_sketch(t.as_py() or "", k, sketches) for t in texts]
+        pa.default_memory_pool().release_unused()
         ends = np.cumsum([0, *map(len, found)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
 
@@ -113,8 +116,8 @@ def aligned_form(text: Column) -> Column:
     @F.arrow_udf("struct<words: string, odd: array<long>>")
     def form(texts: pa.Array) -> pa.Array:
         words, odd = [], []
-        for text in texts.to_pylist():
-            characters = word_hashes(text or "") % np.uint64(CHARACTERS) + np.uint64(FIRST_CHARACTER)
+        for text in texts:
+            characters = word_hashes(text.as_py() or "") % np.uint64(CHARACTERS) + np.uint64(FIRST_CHARACTER)
             words.append(characters.astype("<u4").tobytes().decode("utf-32-le"))
             counts = np.bincount(characters.astype(np.int64) % (64 * ODD_LONGS), minlength=64 * ODD_LONGS)
             odd.append(np.packbits((counts & 1).astype(bool)).view(np.int64))
@@ -125,12 +128,27 @@ def aligned_form(text: Column) -> Column:
     return form(text)
 
 
-def aligned(a: Column, b: Column, similarity: float) -> Column:
+def aligned(a: Column, b: Column, similarity: float, long_words: int = LONG_WORDS) -> Column:
     """Whether two rows of words differ in at most ``1 - similarity`` of the longer one:
-    inserted, dropped and changed words. Only the band of that width is aligned."""
+    inserted, dropped and changed words. Only the band of that width is aligned; texts
+    of more than ``long_words`` first look for anchors."""
+
+    @F.arrow_udf("boolean")
+    def long_aligned(a: pa.Array, b: pa.Array, allowed: pa.Array) -> pa.Array:
+        rows = zip(a, b, allowed)
+        return pa.array([within(x.as_py(), y.as_py(), n.as_py()) if x.is_valid else None for x, y, n in rows], pa.bool_())
+
     longest, shortest = F.greatest(F.length(a), F.length(b)), F.least(F.length(a), F.length(b))
     allowed = F.floor(longest * (1 - similarity) + 1e-9).cast("int")
-    return (longest - shortest <= allowed) & (F.call_function("levenshtein", a, b, allowed) >= 0)
+    likely = longest - shortest <= allowed
+    long = long_aligned(F.when(likely & (longest > long_words), a), b, allowed)
+    return likely & F.when(longest > long_words, long).otherwise(F.call_function("levenshtein", a, b, allowed) >= 0)
+
+
+def may_align(a: Column, b: Column, odd_a: Column, odd_b: Column, similarity: float) -> Column:
+    """False for texts that cannot be similar: an edit changes at most two odd counts."""
+    changed = F.aggregate(F.zip_with(odd_a, odd_b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return changed <= 2 * F.floor(F.greatest(F.length(a), F.length(b)) * (1 - similarity) + 1e-9)
 
 
 def _to_align(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -189,13 +207,15 @@ def near_duplicate_groups(
     similarity: float = SIMILARITY,
     id_col: str = "doc_id",
     text_col: str = "text",
-    cell_rows: int = 500,
+    cell_rows: int = 2000,
 ) -> DataFrame:
     """``doc_id``, ``group_id`` (the smallest id of its group) and ``kept`` for every id.
 
     Equal texts are one group, as are texts with an edit similarity in words of at least
     ``similarity``, over any chain of such links. A null text groups with nothing;
     white space does not count, but a text without words only equals its exact copies.
+    Very long texts are compared whole: near copies in the time of a sort, others in time
+    that grows with the square of their length, 64 words at a time.
     Rows that repeat an id count once, with their smallest text hash.
     """
     named = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
@@ -213,9 +233,11 @@ def near_duplicate_groups(
     forms = settled(forms.select("id", "_f.*").join(firsts, "id"))
 
     led = members.join(members.groupBy("entry").agg(F.min("id").alias("leader")), "entry").where("id <> leader")
-    left, right = forms.select("id", F.col("words").alias("w1")), forms.select(F.col("id").alias("leader"), F.col("words").alias("w2"))
+    left = forms.select("id", F.col("words").alias("w1"), F.col("odd").alias("o1"))
+    right = forms.select(F.col("id").alias("leader"), F.col("words").alias("w2"), F.col("odd").alias("o2"))
     pairs = led.select("id", "leader").distinct().join(left, "id").join(right, "leader")
-    links = settled(pairs.where(aligned(F.col("w1"), F.col("w2"), similarity)).select(F.col("id").alias("a"), F.col("leader").alias("b")))
+    near = may_align(F.col("w1"), F.col("w2"), F.col("o1"), F.col("o2"), similarity) & aligned(F.col("w1"), F.col("w2"), similarity)
+    links = settled(pairs.where(near).select(F.col("id").alias("a"), F.col("leader").alias("b")))
     # A leader has met its whole entry; the others still have to meet each other.
     met = led.select("id", "entry").join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     links = links.unionByName(_near_in_entries(settled(met), forms, similarity, cell_rows))

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import gc
 import tempfile
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from petstar.operators.lineage import materialize, shuffles_removed
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -36,21 +36,12 @@ def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared folder, so later steps neither
     repeat its work nor depend on the executors that did it."""
     shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Let go of the shuffle files of finished steps. Spark deletes them once no plan
-    refers to them, which it only notices when the driver collects its garbage: first
-    the plans, then what these held."""
-    for _ in range(3):
-        gc.collect()
-        spark.sparkContext._jvm.System.gc()
-        time.sleep(0.3)
+    return materialize(df)
 
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """Like ``settled``, but as compressed Parquet: for wide or long tables."""
     path = new_folder(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    with shuffles_removed(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -23,14 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petstar.llm.storage import release_shuffles, written
+from petstar.llm.storage import written
 
 LENGTH = 100
 GRAM = 32
 # Difference cover: every difference modulo the period is that of two members.
 PERIOD = 31
 COVER = (0, 1, 3, 8, 12, 18)
-BLOCK_SUFFIXES = 1 << 20
+BLOCK_SUFFIXES = 1 << 19
+# Runs that are handed to Spark together.
+OUTPUT_ROWS = 1 << 16
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 PLACE = np.uint64(127)
 
@@ -88,12 +90,21 @@ def bucket_runs(docs: DataFrame, length: int) -> DataFrame:
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[np.zeros(0, np.int64)] * len(names)]
+            found, waiting = [], 0
             for key, text in zip(batch["id"].to_pylist(), batch["text"]):
                 if text.is_valid and len(text.as_buffer()) >= length:
                     start, *rest = suffix_runs(np.frombuffer(text.as_buffer(), np.uint8), length)
                     found.append([np.full(len(start), key, np.int64), start, *rest])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
+                    waiting += len(start)
+                if waiting > OUTPUT_ROWS:
+                    yield table(found)
+                    found, waiting = [], 0
+            if found:
+                yield table(found)
+            pa.default_memory_pool().release_unused()
+
+    def table(found: list[list[np.ndarray]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
 
     return docs.select("id", "text").mapInArrow(runs, ", ".join(f"{c} long" for c in names))
 
@@ -228,7 +239,7 @@ def _affected_texts(named: DataFrame, runs: DataFrame, length: int) -> DataFrame
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text", task_bytes: int = 4 << 20, as_text: bool = False
+    docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text", task_bytes: int = 2 << 20, as_text: bool = False
 ) -> DataFrame:
     """The documents that repeat something: ``id``, ``kept`` (the bytes that stay) and
     the removed spans as arrays ``starts`` (from 0) and ``ends``, in order. With
@@ -239,12 +250,9 @@ def remove_repeats(
     """
     if length < 2 * PERIOD + GRAM or length - GRAM > int(PLACE):
         raise ValueError(f"length must lie between {2 * PERIOD + GRAM} and {GRAM + int(PLACE)}")
-    spark = docs.sparkSession
     named = one_row_per_id(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")))
     runs = _shared_runs(named, length)
-    release_shuffles(spark)
     texts = _affected_texts(named, runs, length)
-    release_shuffles(spark)
 
     volume = texts.select(F.explode("open.n").alias("n")).agg(F.sum(F.col("n") + length - 1)).first()[0] or 0
     task = F.pmod(F.xxhash64(F.lit("task"), "r.bucket"), F.lit(volume // task_bytes + 1)).alias("task")
@@ -273,6 +281,7 @@ def _cut(batches: Iterator[pa.RecordBatch], as_text: bool) -> Iterator[pa.Record
             kept.append(left.decode("utf-8", "ignore") if as_text else left)
             starts.append(edges[::2])
             ends.append(edges[1::2])
+        pa.default_memory_pool().release_unused()
         yield pa.RecordBatch.from_arrays(
             [batch["id"], pa.array(kept, pa.string() if as_text else pa.binary()), pa.array(starts, pa.list_(pa.int64())), pa.array(ends, pa.list_(pa.int64()))], ["id", "kept", "starts", "ends"]
         )

@@ -1,6 +1,7 @@
 """Near-duplicate texts and repeated passages against plain comparisons."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -72,6 +73,17 @@ def test_an_original_links_variants_that_differ_from_each_other(spark):
     assert {r.group_id for r in near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()} == {0}
 
 
+def test_very_long_near_copies_are_compared_in_seconds(spark):
+    rng = random.Random(9)
+    text = _words(rng, 200_000)
+    copy = [w for w in text if rng.random() > 0.001]
+    other = _words(rng, 200_000)
+    docs = spark.createDataFrame([(i, " ".join(t), 1, "") for i, t in enumerate((text, copy, other))], SCHEMA)
+    begun = time.monotonic()
+    assert [r.group_id for r in near_duplicate_groups(docs).orderBy("doc_id").collect()] == [0, 0, 2]
+    assert time.monotonic() - begun < 120
+
+
 def test_texts_without_words_and_repeated_rows(spark):
     rows = [(1, None, 0, ""), (2, None, 0, ""), (3, "", 0, ""), (4, "", 0, ""), (5, "one", 0, ""), (6, "one", 0, ""), (6, "one", 0, ""), (7, "one  two", 0, ""), (8, "one two", 0, ""), (9, "x" * 100_000, 0, "")]
     got = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
