@@ -80,18 +80,21 @@ def fit(flags: np.ndarray, labels: list[str], landmarks: int = 256, ridge: float
 def train(docs: DataFrame, rows_per_language: int = 300, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel | None:
     """Fit on at most ``rows_per_language`` labelled rows of each language, taken in the
     order of a hash of the id. Executors reduce each text to packed presence flags, so
-    the driver gets 4 kB a row. None if no row has a label and a text with letters."""
+    the driver gets 4 kB a row. Rows that repeat an id and a label count once, with their
+    smallest text. None if no row has a label and a text with letters."""
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
-        return pa.array([np.packbits(presence(t)).tobytes() if has_letter(t) else None for t in texts.to_pylist()], pa.binary())
+        words = (t.as_py() for t in texts)
+        return pa.array([np.packbits(presence(t)).tobytes() if has_letter(t) else None for t in words], pa.binary())
 
     labelled = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     turn = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit("sample"), "id"), "id")
     ids = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-    ids = ids.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= rows_per_language).distinct()
-    texts = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = texts.join(F.broadcast(ids), "id").select("id", "lang", packed("text").alias("flags")).where("flags is not null")
+    ids = ids.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= rows_per_language).select("id", "lang").distinct()
+    texts = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    one_each = texts.join(F.broadcast(ids), ["id", "lang"]).groupBy("id", "lang").agg(F.min("text").alias("text"))
+    rows = one_each.select("id", "lang", packed("text").alias("flags")).where("flags is not null")
     rows = sorted(rows.collect(), key=lambda r: (r["lang"], r["id"], bytes(r["flags"])))
     if not rows:
         return None
@@ -103,7 +106,7 @@ def identify(text: Column, model: LanguageModel | None, rows: int = 64) -> Colum
     """A struct of ``lang`` and ``score`` (0 to 1) for every text, read whole.
 
     Null texts, texts without any letter, and all texts where there is no model get
-    ``und`` with score 0."""
+    ``und`` with score 0. Of languages with equal scores, the first by name is taken."""
 
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
@@ -116,6 +119,7 @@ def identify(text: Column, model: LanguageModel | None, rows: int = 64) -> Colum
                 for k, best, score in zip(spoken, found.argmax(axis=1), found.max(axis=1)):
                     languages[start + k] = model.languages[best]
                     scores[start + k] = min(1.0, max(0.0, float(score)))
+        pa.default_memory_pool().release_unused()
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores)], ["lang", "score"])
 
     return predict(text)

@@ -52,16 +52,21 @@ def assign_shards(rows: DataFrame, key_col: str, shards: int, slot_rows: int = 1
 
     Rows are numbered in blocks of about ``slot_rows`` and each block starts after the
     rows of the blocks before it, so no task sees a whole shard. Rows that repeat a key
-    share its shard and take slots of their own. Pass narrow rows: they are kept once
-    in the shared folder.
+    share its shard and take slots of their own. Columns of ``rows`` that have one of the
+    three names already are an error. Pass narrow rows: they are kept once in the shared
+    folder.
     """
-    sharded = settled(rows.withColumns({"shard": shard_of(F.col(key_col), shards), "grown_shard": shard_of(F.col(key_col), shards + 1)}))
+    taken = {"shard", "slot", "grown_shard"} & {c.lower() for c in rows.columns}
+    if taken:
+        raise ValueError(f"rename these columns first: {', '.join(sorted(taken))}")
+    given = F.struct(*rows.columns).alias("row")
+    sharded = settled(rows.select(given, shard_of(F.col(key_col), shards).alias("shard"), shard_of(F.col(key_col), shards + 1).alias("grown_shard")))
     blocks = sharded.count() // (shards * slot_rows) + 1
-    sharded = sharded.withColumn("_block", F.pmod(F.xxhash64(F.lit("slot"), key_col), F.lit(blocks)))
-    before = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sharded.groupBy("shard", "_block").agg(F.count(F.lit(1)).alias("_n"))
-    starts = starts.select("shard", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    inside = Window.partitionBy("shard", "_block").orderBy(*rows.columns)
-    numbered = sharded.withColumn("_place", F.row_number().over(inside) - 1)
-    slot = (F.col("_start") + F.col("_place")).alias("slot")
-    return numbered.join(starts, ["shard", "_block"]).select(*rows.columns, "shard", slot, "grown_shard")
+    sharded = sharded.withColumn("block", F.pmod(F.xxhash64(F.lit("slot"), F.col("row")[key_col]), F.lit(blocks)))
+    before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sharded.groupBy("shard", "block").agg(F.count(F.lit(1)).alias("n"))
+    starts = starts.select("shard", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    inside = Window.partitionBy("shard", "block").orderBy("row")
+    numbered = sharded.withColumn("place", F.row_number().over(inside) - 1)
+    slot = (F.col("start") + F.col("place")).alias("slot")
+    return numbered.join(starts, ["shard", "block"]).select("row.*", "shard", slot, "grown_shard")

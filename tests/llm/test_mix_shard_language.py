@@ -107,3 +107,36 @@ def test_texts_without_letters(spark):
     assert [p.lang for p in got[:4]] == ["und", "und", "und", "en"] and got[4].lang in ("en", "fr") and got[0].score == 0
     assert language_id.train(docs.limit(0)) is None
     assert odd.select(language_id.identify(F.col("text"), None).alias("p")).where("p.lang = 'und'").count() == 5
+
+
+def test_jump_hash_equals_the_published_loop():
+    rng = np.random.default_rng(5)
+    keys = rng.integers(0, 1 << 64, 500, dtype=np.uint64)
+    for shards in (1, 2, 7, 41):
+        want = []
+        for key in keys.tolist():
+            at, jump = -1, 0
+            while jump < shards:
+                at = jump
+                key = (key * 2862933555777941757 + 1) % (1 << 64)
+                jump = int((at + 1) * ((1 << 31) / ((key >> 33) + 1)))
+            want.append(at)
+        assert jump_hash(keys, shards).tolist() == want
+
+
+def test_shards_keep_other_columns(spark):
+    rows = spark.createDataFrame([(i, i % 3, None) for i in range(50)], "id long, block long, start string")
+    found = assign_shards(rows, "id", 4)
+    assert found.columns == ["id", "block", "start", "shard", "slot", "grown_shard"]
+    assert sorted((r.id, r.block) for r in found.collect()) == [(i, i % 3) for i in range(50)]
+    with pytest.raises(ValueError, match="shard"):
+        assign_shards(rows.withColumn("Shard", F.lit(1)), "id", 4)
+
+
+def test_repeated_ids_are_learned_once(spark, monkeypatch):
+    # Made-up sentences: 60 copies of one row must not outweigh the others.
+    rows = [(1, "the cat sat on the mat", "en")] * 60 + [(2, "der Hund liegt im Garten", "de"), (2, "der Hund", "de")]
+    seen = []
+    monkeypatch.setattr(language_id, "fit", lambda flags, labels: seen.extend(labels))
+    language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(seen) == ["de", "en"]
