@@ -128,33 +128,43 @@ def aligned_form(text: Column) -> Column:
     return form(text)
 
 
-def aligned(a: Column, b: Column, similarity: float, long_words: int = LONG_WORDS) -> Column:
+def _longest(a: Column, b: Column) -> Column:
+    return F.greatest(F.length(a), F.length(b))
+
+
+def _allowed(a: Column, b: Column, similarity: float) -> Column:
+    """How many words two texts may differ in."""
+    return F.floor(_longest(a, b) * (1 - similarity) + 1e-9).cast("int")
+
+
+def aligned(a: Column, b: Column, similarity: float) -> Column:
     """Whether two rows of words differ in at most ``1 - similarity`` of the longer one:
-    inserted, dropped and changed words. Only the band of that width is aligned; texts
-    of more than ``long_words`` first look for anchors."""
+    inserted, dropped and changed words. Only the band of that width is aligned."""
+    allowed = _allowed(a, b, similarity)
+    return (F.abs(F.length(a) - F.length(b)) <= allowed) & (F.call_function("levenshtein", a, b, allowed) >= 0)
+
+
+def long_aligned(a: Column, b: Column, similarity: float) -> Column:
+    """The same for texts of more than ``LONG_WORDS``, which first look for anchors."""
 
     @F.arrow_udf("boolean")
-    def long_aligned(a: pa.Array, b: pa.Array, allowed: pa.Array) -> pa.Array:
-        rows = zip(a, b, allowed)
-        return pa.array([within(x.as_py(), y.as_py(), n.as_py()) if x.is_valid else None for x, y, n in rows], pa.bool_())
+    def near(a: pa.Array, b: pa.Array, allowed: pa.Array) -> pa.Array:
+        return pa.array([within(x.as_py(), y.as_py(), n.as_py()) for x, y, n in zip(a, b, allowed)], pa.bool_())
 
-    longest, shortest = F.greatest(F.length(a), F.length(b)), F.least(F.length(a), F.length(b))
-    allowed = F.floor(longest * (1 - similarity) + 1e-9).cast("int")
-    likely = longest - shortest <= allowed
-    long = long_aligned(F.when(likely & (longest > long_words), a), b, allowed)
-    return likely & F.when(longest > long_words, long).otherwise(F.call_function("levenshtein", a, b, allowed) >= 0)
+    return near(a, b, _allowed(a, b, similarity))
 
 
 def may_align(a: Column, b: Column, odd_a: Column, odd_b: Column, similarity: float) -> Column:
     """False for texts that cannot be similar: an edit changes at most two odd counts."""
     changed = F.aggregate(F.zip_with(odd_a, odd_b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
-    return changed <= 2 * F.floor(F.greatest(F.length(a), F.length(b)) * (1 - similarity) + 1e-9)
+    return changed <= 2 * _allowed(a, b, similarity)
 
 
 def _to_align(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The pairs of a cell that are not connected and may be similar: one edit changes the
     length by at most one word, and at most two of the odd counts. A pair with several
-    common entries is left to the first one."""
+    common entries is left to the first one. Pairs of very long texts are aligned here;
+    those that are similar come without their words."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches).combine_chunks()
@@ -172,6 +182,14 @@ def _to_align(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterato
             changed = np.bitwise_count(odd[others] ^ odd[row]).sum(axis=1, dtype=np.int64)
             others = others[(np.abs(lengths[others] - lengths[row]) <= allowed) & (changed <= 2 * allowed)]
             others = others[(sketches[others] == sketches[row]).argmax(axis=1) == turn]
+            long = np.maximum(lengths[others], lengths[row]) > LONG_WORDS
+            if long.any():
+                limit = dict(zip(others.tolist(), np.floor(np.maximum(lengths[others], lengths[row]) * (1 - similarity) + 1e-9).astype(int).tolist()))
+                near = [o for o in others[long].tolist() if within(rows["words"][int(row)].as_py(), rows["words"][o].as_py(), limit[o])]
+                if near:
+                    nothing = pa.nulls(len(near), pa.string())
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(near), ids[row])), pa.array(ids[near]), nothing, nothing], ["a", "b", "w1", "w2"])
+                others = others[~long]
             found.append((np.full(len(others), row), others))
             waiting += len(others)
             if waiting > 2000:
@@ -199,7 +217,23 @@ def _near_in_entries(members: DataFrame, forms: DataFrame, similarity: float, ce
     cells = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
     cells = cells.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("other", "last")
     pairs = cells.groupBy("entry", "i", "j").applyInArrow(_to_align(similarity), "a long, b long, w1 string, w2 string")
-    return pairs.where(aligned(F.col("w1"), F.col("w2"), similarity)).select("a", "b")
+    return pairs.where(F.col("w1").isNull() | aligned(F.col("w1"), F.col("w2"), similarity)).select("a", "b")
+
+
+def _near_leaders(pairs: DataFrame, forms: DataFrame, similarity: float) -> DataFrame:
+    """The similar ones (a, b) of the pairs ``id`` and ``leader``."""
+
+    def side(rows: DataFrame, key: str, n: int) -> DataFrame:
+        return rows.select(F.col("id").alias(key), F.col("words").alias(f"w{n}"), F.col("odd").alias(f"o{n}"))
+
+    w1, w2 = F.col("w1"), F.col("w2")
+    all_pairs = pairs.join(side(forms, "id", 1), "id").join(side(forms, "leader", 2), "leader")
+    near = all_pairs.where((_longest(w1, w2) <= LONG_WORDS) & may_align(w1, w2, F.col("o1"), F.col("o2"), similarity) & aligned(w1, w2, similarity))
+    # The few very long texts are aligned apart. Those near one are nearly as long.
+    long = forms.where(F.length("words") >= LONG_WORDS * similarity)
+    long_pairs = pairs.join(side(long, "id", 1), "id").join(side(long, "leader", 2), "leader").where(_longest(w1, w2) > LONG_WORDS)
+    near = near.select("id", "leader").unionByName(long_pairs.where(long_aligned(w1, w2, similarity)).select("id", "leader"))
+    return near.select(F.col("id").alias("a"), F.col("leader").alias("b"))
 
 
 def near_duplicate_groups(
@@ -207,7 +241,7 @@ def near_duplicate_groups(
     similarity: float = SIMILARITY,
     id_col: str = "doc_id",
     text_col: str = "text",
-    cell_rows: int = 2000,
+    cell_rows: int = 500,
 ) -> DataFrame:
     """``doc_id``, ``group_id`` (the smallest id of its group) and ``kept`` for every id.
 
@@ -233,11 +267,8 @@ def near_duplicate_groups(
     forms = settled(forms.select("id", "_f.*").join(firsts, "id"))
 
     led = members.join(members.groupBy("entry").agg(F.min("id").alias("leader")), "entry").where("id <> leader")
-    left = forms.select("id", F.col("words").alias("w1"), F.col("odd").alias("o1"))
-    right = forms.select(F.col("id").alias("leader"), F.col("words").alias("w2"), F.col("odd").alias("o2"))
-    pairs = led.select("id", "leader").distinct().join(left, "id").join(right, "leader")
-    near = may_align(F.col("w1"), F.col("w2"), F.col("o1"), F.col("o2"), similarity) & aligned(F.col("w1"), F.col("w2"), similarity)
-    links = settled(pairs.where(near).select(F.col("id").alias("a"), F.col("leader").alias("b")))
+    pairs = settled(led.select("id", "leader").distinct())
+    links = settled(_near_leaders(pairs, forms, similarity))
     # A leader has met its whole entry; the others still have to meet each other.
     met = led.select("id", "entry").join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     links = links.unionByName(_near_in_entries(settled(met), forms, similarity, cell_rows))
