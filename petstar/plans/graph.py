@@ -10,43 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from petstar.operators.components import connected_components
 from petstar.operators.lineage import materialize
 from petstar.operators.ranking import SortKey, dense_rank_global
 from petstar.sources.tables import StarTables
 
 
 def customer_store_components(star: StarTables) -> DataFrame:
-    """Connected components of the customer-store sales graph.
-
-    Minimum-label propagation over the distinct links: a customer takes the
-    smallest label among its stores, a store the smallest among its customers,
-    until no label changes. Labels start as store ids, so the fixed point labels a
-    component with its smallest store id. Rounds are bounded by the component
-    diameter and labels only decrease, so the loop always ends at the exact fixed
-    point; each round's labels are materialised to keep the plan flat.
-    """
-    links = star.fact_sales.select("customer_key", "store_key").distinct()
-    links = materialize(links)
-    stores = materialize(links.select("store_key").distinct().withColumn("label", F.col("store_key")))
-    while True:
-        customers = links.join(stores, "store_key").groupBy("customer_key").agg(F.min("label").alias("label"))
-        new_stores = links.join(customers, "customer_key").groupBy("store_key").agg(F.min("label").alias("label"))
-        new_stores = materialize(new_stores)
-        changed = new_stores.join(stores.withColumnRenamed("label", "_old"), "store_key").where(
-            F.col("label") != F.col("_old")
-        )
-        stores = new_stores
-        if changed.isEmpty():
-            break
-    customers = materialize(
-        links.join(stores, "store_key").groupBy("customer_key").agg(F.min("label").alias("label"))
-    )
-    nodes = customers.select(F.lit("customer").alias("node_type"), F.col("customer_key").alias("node_id"), "label").unionByName(
-        stores.select(F.lit("store").alias("node_type"), F.col("store_key").alias("node_id"), "label")
-    )
-    sizes = nodes.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return nodes.join(sizes, "label").select(
-        "node_type", "node_id", F.col("label").alias("component_id"), F.col("component_size").cast("bigint")
+    """Connected components of the customer-store sales graph, named by their smallest
+    store key. Stores sort before customers, so that the smallest node is a store."""
+    links = star.fact_sales.select(F.concat(F.lit("1"), "store_key").alias("a"), F.concat(F.lit("2"), "customer_key").alias("b"))
+    nodes = materialize(connected_components(links.where("a is not null and b is not null")))
+    sizes = nodes.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return nodes.join(sizes, "component").select(
+        F.when(F.col("id").startswith("1"), "store").otherwise("customer").alias("node_type"),
+        F.expr("substring(id, 2)").alias("node_id"),
+        F.expr("substring(component, 2)").alias("component_id"),
+        "component_size",
     )
 
 

@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petstar.operators.lineage import materialize
+from petstar.plans import marts as M
 from petstar.plans import star as S
 from petstar.plans.ingest import raw_from_csv_lines
 from petstar.sinks.incremental import FileTable, KeyTable
+from petstar.sinks.tables import TableTarget
 from petstar.sources.schema import RAW_SCHEMA
+from petstar.sources.tables import StarTables
 
 DIMENSIONS = ("dim_customer", "dim_seller", "dim_supplier", "dim_product", "dim_store", "dim_date")
 
@@ -70,3 +73,63 @@ def merge_batch(star: AppendableStar, batch: DataFrame) -> DataFrame:
         after = star.read(spark, n).count()
         rows.append((n, before[n], after - before[n], after))
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_inserted bigint, rows_after bigint")
+
+
+SUMMED_KEYS = ("product_key", "customer_key", "date_key", "store_key", "supplier_key")
+
+
+class IncrementalWarehouse:
+    """The raw table, the star and the marts, kept up to date as CSV exports arrive.
+
+    Besides the star, the sums that the marts are made of are stored per source file and
+    key. New files add their own sums; the marts then merge sums instead of reading all
+    sales again. Every table takes a file whole or not at all and asks for itself which
+    files it lacks, so a run after a stop continues where the last one ended.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, target: TableTarget):
+        self.spark, self.target = spark, target
+        self.raw = raw_file_table(f"{root}/raw_mock_data")
+        schemas = {name: df.schema for name, df in S.star_tables(spark.createDataFrame([], RAW_SCHEMA)).items()}
+        dims = {name: KeyTable(f"{root}/{name}", schemas[name].names[0], schemas[name]) for name in DIMENSIONS}
+        fact = FileTable(f"{root}/fact_sales", "source_file", schemas["fact_sales"])
+        self.star = AppendableStar(dims, fact)
+        no_sales = fact.read(spark).limit(0)
+        self.sums = {key: FileTable(f"{root}/sums_by_{key}", "source_file", M.sums_by_key(no_sales, "source_file", key).schema) for key in SUMMED_KEYS}
+
+    def _row_counts(self) -> dict[tuple[str, str], int]:
+        spark, marts = self.spark, M.MART_ORDER
+        counts = {("raw", "raw_mock_data"): self.raw.read(spark).count()}
+        counts |= {("star", name): self.star.read(spark, name).count() for name in S.STAR_ORDER}
+        return counts | {("mart", name): self.target.read(spark, name).count() if self.target.exists(spark, name) else 0 for name in marts}
+
+    def _add_sums(self) -> None:
+        sales = self.star.fact.read(self.spark)
+        for key, table in self.sums.items():
+            known = table.loaded_files(self.spark)
+            missing = materialize(self.star.fact.loaded_files(self.spark).join(known, "source_file", "left_anti"))
+            if not missing.isEmpty():
+                table.write_files(M.sums_by_key(sales.join(missing, "source_file", "left_semi"), "source_file", key))
+
+    def tables(self) -> StarTables:
+        """The star as it is stored, with its sums."""
+        stored = {name: self.star.read(self.spark, name) for name in S.STAR_ORDER}
+        return StarTables(**stored, stored_sums={key: table.read(self.spark) for key, table in self.sums.items()})
+
+    def refresh(self, lines: DataFrame | None = None) -> DataFrame:
+        """Load the files of ``lines`` that are new and bring every table up to date.
+
+        Returns ``stage``, ``table_name``, ``rows_before`` and ``rows_after``. A malformed
+        record stops the run before any table changes. Without lines, the star and the
+        marts take what the raw table already has.
+        """
+        before = self._row_counts()
+        if lines is not None:
+            load_new_csv_files(self.raw, lines)
+        known = self.star.fact.loaded_files(self.spark).withColumnRenamed("source_file", "raw_file")
+        batch = self.raw.read(self.spark).join(known, "raw_file", "left_anti")
+        merge_batch(self.star, batch)
+        self._add_sums()
+        M.run_marts_job(self.tables(), self.target)
+        rows = [(*table, before[table], after) for table, after in self._row_counts().items()]
+        return self.spark.createDataFrame(rows, "stage string, table_name string, rows_before bigint, rows_after bigint")

@@ -9,10 +9,11 @@ it was. Nothing is trimmed or typed: the raw table keeps the exported text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petstar.sources.csv_lines import DEFAULT_CHUNK_LINES, lines_to_raw
+from petstar.sinks.tables import TableTarget
+from petstar.sources.csv_lines import DEFAULT_CHUNK_LINES, lines_to_raw, read_csv_files
 from petstar.sources.schema import RAW_COLUMNS
 
 
@@ -38,3 +39,8 @@ def raw_from_csv_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES)
     checked = parsed.withColumn("_guard", guard.cast("string")).where(F.col("_guard").isNull())
     return checked.select(*RAW_COLUMNS)
 
+
+def load_csv_folder(spark: SparkSession, folder: str, target: TableTarget, named_by_folder: bool = False) -> DataFrame:
+    """Replace the raw sale table by the records of all CSV exports in ``folder``. One
+    malformed record fails the load and leaves the table as it was."""
+    return target.write(raw_from_csv_lines(read_csv_files(spark, folder, named_by_folder)), "raw_mock_data")

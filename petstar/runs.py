@@ -21,6 +21,7 @@ from petstar.plans import baskets as B
 from petstar.plans import checks as C
 from petstar.plans import graph as G
 from petstar.plans import history as H
+from petstar.plans import identity as P
 from petstar.plans import marts as M
 from petstar.plans import models as MO
 from petstar.plans import reports as R
@@ -457,6 +458,15 @@ def product_co_purchase_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.product_co_purchase_pairs(_star(spark, data_dir))
 
 
+def customer_identity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish which customer keys stand for the same person."""
+    return _publish(spark, P.customer_identity_merge(_raw(spark, data_dir)), "customer_persons")
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.product_recommendations(_star(spark, data_dir))
+
+
 # Statistical analyses ----------------------------------------------------------------------
 
 

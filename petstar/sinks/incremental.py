@@ -15,12 +15,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from petstar.operators.lineage import materialize
+from petstar.sources.tables import read_if_present
+
+
+def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a table holds; no rows only if it has no folder yet."""
+    found = read_if_present(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found.select(*schema.fieldNames())
 
 
 @dataclass(frozen=True)
@@ -32,11 +38,7 @@ class FileTable:
     schema: StructType
 
     def read(self, spark: SparkSession) -> DataFrame:
-        try:
-            df = spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException:
-            return spark.createDataFrame([], self.schema)
-        return df.select(*self.schema.fieldNames())
+        return _stored(spark, self.path, self.schema)
 
     def loaded_files(self, spark: SparkSession) -> DataFrame:
         return self.read(spark).select(self.file_column).distinct()
@@ -76,10 +78,7 @@ class KeyTable:
     schema: StructType
 
     def read(self, spark: SparkSession) -> DataFrame:
-        try:
-            return spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException:
-            return spark.createDataFrame([], self.schema)
+        return _stored(spark, self.path, self.schema)
 
     def insert_new_keys(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet, cast to the table's types."""

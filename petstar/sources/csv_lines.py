@@ -18,7 +18,7 @@ empty string, nothing trimmed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petstar.sources.schema import CSV_COLUMNS
@@ -38,41 +38,66 @@ CSV_OPTIONS = {
 _PARSE_SCHEMA = ", ".join(f"`{c}` string" for c in CSV_COLUMNS) + ", `_corrupt` string"
 
 
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files of a folder (or matching a pattern) as ``file_name``, ``line_no`` and
-    ``line``.
-
-    Large files are split over tasks. A line's number is the byte at which its split
-    starts plus its place there: it grows within a file and is 1 for the header, which is
-    all that putting records together needs. Lines end in a line feed, or in a carriage
-    return and a line feed if a file's lines do so.
-    """
-    split = ["_path", "_start"]
-    lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.url_decode(F.regexp_replace("_metadata.file_name", "\\+", "%2B")).alias("file_name"),
+def file_lines(text: DataFrame, named_by_folder: bool = False) -> DataFrame:
+    """The lines that Spark's text source reads, with what ``number_lines`` needs to know
+    about their files. Names are as the files have them: escapes are undone, ``+`` stays.
+    With ``named_by_folder``, a file's name is that of the ``file_name=<name>`` folder
+    that holds it."""
+    name = F.url_decode(F.regexp_replace("_metadata.file_name", "\\+", "%2B"))
+    return text.select(
+        (F.col("file_name") if named_by_folder else name).alias("file_name"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_place"),
         F.regexp_replace("value", "\r\\z", "").alias("line"),
     )
-    place = F.row_number().over(Window.partitionBy(*split).orderBy("_place"))
-    return lines.select("file_name", (F.col("_start") + place).cast("long").alias("line_no"), "line")
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line`` of what ``file_lines`` gives.
+
+    Large files are split over tasks. A line's number is the byte at which its split
+    starts plus its place there: it grows within a file and is 1 for the header, which is
+    all that putting records together needs.
+    """
+    placed = lines.withColumn("_place", F.monotonically_increasing_id())
+    place = F.row_number().over(Window.partitionBy("_path", "_start").orderBy("_place"))
+    return placed.select("file_name", (F.col("_start") + place).cast("long").alias("line_no"), "line")
+
+
+def text_schema(named_by_folder: bool) -> str:
+    return "value string, file_name string" if named_by_folder else "value string"
+
+
+def read_csv_files(spark: SparkSession, path: str, named_by_folder: bool = False) -> DataFrame:
+    """The CSV files of a folder (or matching a pattern) as ``file_name``, ``line_no`` and
+    ``line``. Lines end in a line feed, or in a carriage return and a line feed if a file's
+    lines do so."""
+    text = spark.read.schema(text_schema(named_by_folder)).option("lineSep", "\n").text(path)
+    return number_lines(file_lines(text, named_by_folder))
+
+
+def files_with_open_quote(lines: DataFrame) -> DataFrame:
+    """The ``file_name`` of files in which a quote is never closed."""
+    return lines.groupBy("file_name").agg(F.sum(_quotes() % 2).alias("_odd")).where("_odd % 2 = 1").select("file_name")
+
+
+def _quotes() -> Column:
+    return F.length("line") - F.length(F.regexp_replace("line", '"', ""))
 
 
 def assemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """(file_name, line_no, line) -> (file_name, record_line_no, record).
 
     ``record_line_no`` is the line number where the record starts; the header is
-    the record that starts at line 1. A quote that is never closed fails. Blank records (empty lines between records)
-    are dropped, as CSV readers skip them.
+    the record that starts at line 1. A quote that is never closed fails. A blank line
+    outside quotes is an empty record.
     """
     unbounded = Window.unboundedPreceding
-    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
     base = lines.select(
         "file_name",
         "line_no",
         "line",
-        (quotes % 2).cast("long").alias("_odd"),
+        (_quotes() % 2).cast("long").alias("_odd"),
         F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)).cast("long").alias("_chunk"),
     )
     by_chunk = Window.partitionBy("file_name").orderBy("_chunk")
@@ -125,7 +150,6 @@ def assemble_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -
             "record_line_no",
             F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("record"),
         )
-        .where(F.col("record") != "")
     )
 
 
@@ -133,18 +157,20 @@ def parse_records(records: DataFrame) -> DataFrame:
     """Parse assembled records into raw sale rows plus a ``malformed`` flag.
 
     Output: raw_file, record_line_no, the 50 CSV columns as text, malformed
-    (the record has the wrong number of fields). The header record is dropped.
+    (the record has the wrong number of fields; a blank one has none). The header record
+    is dropped.
     """
     parsed = records.where(F.col("record_line_no") > 1).select(
         F.col("file_name").alias("raw_file"),
         "record_line_no",
+        (F.col("record") == "").alias("_blank"),
         F.from_csv(F.col("record"), _PARSE_SCHEMA, CSV_OPTIONS).alias("_p"),
     )
     return parsed.select(
         "raw_file",
         "record_line_no",
         *[F.col("_p")[c].alias(c) for c in CSV_COLUMNS],
-        F.col("_p")["_corrupt"].isNotNull().alias("malformed"),
+        (F.col("_blank") | F.col("_p")["_corrupt"].isNotNull()).alias("malformed"),
     )
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import TYPE_CHECKING
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 if TYPE_CHECKING:
     from petstar.sinks.tables import TableTarget
@@ -27,11 +28,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The Parquet files under ``path``, or None if there is no such folder yet. Any other
     failure to read is raised."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as failure:
         if failure.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -49,6 +50,8 @@ class StarTables:
     dim_product: DataFrame
     dim_store: DataFrame
     dim_date: DataFrame
+    # Sales already summed per file and key, by key column (see petstar.plans.marts).
+    stored_sums: dict[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "StarTables":

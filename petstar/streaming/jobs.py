@@ -21,19 +21,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from petstar.functions.money import exact_sum
+from petstar.operators.lineage import materialize
 from petstar.plans import star as S
-from petstar.sources.schema import CSV_SCHEMA, RAW_COLUMNS
+from petstar.sources.csv_lines import file_lines, files_with_open_quote, lines_to_raw, number_lines, text_schema
+from petstar.sources.schema import RAW_COLUMNS
 from petstar.sources.tables import read_if_present
 from petstar.streaming.state import KeyedLog, stream_dir
 
-# The 50 export columns and the text of a malformed record; with the folder that
-# names the file when files sit in file_name=<name>/ folders.
-CSV_READ_SCHEMA = StructType(list(CSV_SCHEMA.fields) + [StructField("_corrupt", StringType())])
-RAW_STREAM_SCHEMA = StructType(list(CSV_READ_SCHEMA.fields) + [StructField("file_name", StringType())])
-
 FACT_COLUMNS = (
     "sale_key", "customer_key", "seller_key", "product_key", "store_key", "supplier_key", "date_key",
     "source_file", "source_row_id", "sale_dt", "sale_quantity_int", "sale_total_price_num", "product_price_num",
@@ -202,37 +199,20 @@ def flag_late_sales(sales: DataFrame, flagger: LateSaleFlagger, checkpoint: str,
 def read_csv_folder_stream(
     spark: SparkSession, folder: str, max_files: int | None = None, named_by_folder: bool = False
 ) -> DataFrame:
-    """CSV export files dropped into ``folder`` as a stream of raw records with the
-    export's dialect.
-
-    ``raw_file`` is the file's own name (URL escapes undone), or, when
-    ``named_by_folder``, the value of the ``file_name=<name>/`` folder holding it.
-    Each file is read whole (quoted line breaks), ``""`` stays the empty string while
-    an unquoted empty value is NULL, and a record with the wrong field count is kept
-    with its text in ``_corrupt`` so its file can be refused.
+    """The lines of CSV export files dropped into ``folder``, as a stream.
+
+    A file is named as in ``read_csv_files``, and one micro-batch takes whole files.
     """
-    schema = RAW_STREAM_SCHEMA if named_by_folder else CSV_READ_SCHEMA
-    reader = (
-        spark.readStream.schema(schema)
-        .option("header", "true")
-        .option("multiLine", "true")
-        .option("sep", ",")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "\u0000")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt")
-    )
+    reader = spark.readStream.schema(text_schema(named_by_folder)).option("lineSep", "\n")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    stream = reader.csv(folder)
-    name = F.col("file_name") if named_by_folder else F.url_decode(F.col("_metadata.file_name"))
-    return stream.withColumn("raw_file", name)
+    return file_lines(reader.text(folder), named_by_folder)
 
 
 class RawFileIngest:
     """Appends each arriving file's records to a per-file raw table, or refuses the
-    file whole when any of its records is malformed.
+    file whole when any of its records is malformed. Records are put together and parsed
+    as in a batch load.
 
     Writes replace only the partitions of the batch's files, so a replayed batch
     rewrites the same files and never doubles a row.
@@ -243,14 +223,13 @@ class RawFileIngest:
         self.refused_path = refused_path
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            refused = batch.where(F.col("_corrupt").isNotNull()).select("raw_file").distinct()
-            good = batch.join(refused, "raw_file", "left_anti")
-            self.table.write_files(good.select(*RAW_COLUMNS))
-            refused.write.mode("overwrite").parquet(f"{self.refused_path}/_batch={batch_id}")
-        finally:
-            batch.unpersist()
+        lines = materialize(number_lines(batch))
+        unclosed = materialize(files_with_open_quote(lines))
+        parsed = materialize(lines_to_raw(lines.join(unclosed, "file_name", "left_anti")))
+        malformed = parsed.where("malformed").select("raw_file").distinct()
+        self.table.write_files(parsed.join(malformed, "raw_file", "left_anti").select(*RAW_COLUMNS))
+        refused = malformed.unionByName(unclosed.withColumnRenamed("file_name", "raw_file"))
+        refused.write.mode("overwrite").parquet(f"{self.refused_path}/_batch={batch_id}")
 
 
 def ingest_csv_files(stream: DataFrame, ingest: RawFileIngest, checkpoint: str, available_now: bool = True, interval: str = "1 minute"):

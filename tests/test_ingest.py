@@ -10,7 +10,8 @@ from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from petstar import runs
-from petstar.plans.ingest import raw_from_csv_lines
+from petstar.plans.ingest import load_csv_folder, raw_from_csv_lines
+from petstar.sinks.tables import CatalogTarget
 from petstar.sources.csv_lines import read_csv_files
 from petstar.sources.schema import CSV_COLUMNS, RAW_COLUMNS
 from petstar.sources.tables import read_table
@@ -115,3 +116,27 @@ def test_csv_files_give_the_same_rows_as_their_lines(spark, sf001, tmp_path, spl
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted(map(repr, got)) == sorted(map(repr, raw_from_csv_lines(lines).collect()))
+
+
+def _folder(path, files):
+    # Made-up exports: each file is a header and the given lines.
+    for name, lines in files.items():
+        (path / name).write_text("\n".join([",".join(CSV_COLUMNS), *lines]) + "\n", encoding="utf-8")
+    return str(path)
+
+
+RECORD = ",".join(["1"] + ["v"] * 49)
+
+
+def test_folder_load_names_files_exactly(spark, tmp_path):
+    names = ["MOCK_DATA (1).csv", "a+b.csv", "50% off.csv"]
+    folder = _folder(tmp_path, {n: [RECORD, RECORD] for n in names})
+    loaded = load_csv_folder(spark, folder, CatalogTarget(root=str(tmp_path / "tables")))
+    assert sorted(r.raw_file for r in loaded.collect()) == sorted(names * 2)
+
+
+@pytest.mark.parametrize("lines", [[RECORD, "", RECORD], [RECORD, ""], ["", RECORD], [RECORD, ' "'], ["1,2"]])
+def test_blank_lines_and_stray_quotes_fail_the_folder_load(spark, tmp_path, lines):
+    folder = _folder(tmp_path, {"good.csv": [RECORD], "bad.csv": lines})
+    with pytest.raises((PySparkException, Py4JJavaError), match="malformed"):
+        raw_from_csv_lines(read_csv_files(spark, folder)).collect()
