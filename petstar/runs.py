@@ -24,8 +24,11 @@ from petstar.plans import history as H
 from petstar.plans import identity as P
 from petstar.plans import marts as M
 from petstar.plans import models as MO
+from petstar.plans import reach as RE
 from petstar.plans import reports as R
+from petstar.plans import similar_names as N
 from petstar.plans import star as S
+from petstar.plans import versions as V
 from petstar.plans.ingest import raw_from_csv_lines
 from petstar.sinks import exports as X
 from petstar.streaming import jobs as ST
@@ -111,6 +114,11 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.run_star_job(_raw(spark, data_dir), output_target(spark))
 
 
+def build_versioned_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a table of dated versions per dimension and the fact that refers to them."""
+    return V.build_versioned_star(_raw(spark, data_dir), output_target(spark))
+
+
 # Star -> marts ----------------------------------------------------------------
 
 def sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,6 +293,14 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish(spark, H.product_price_history(_star(spark, data_dir)), "product_price_history")
 
 
+def customer_reach_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RE.customer_reach_by_place(_star(spark, data_dir))
+
+
+def similar_partner_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.similar_partner_names(_star(spark, data_dir))
+
+
 def revenue_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.revenue_seasonality(_star(spark, data_dir))
 
@@ -409,6 +425,12 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return AP.approx_top_products(_star(spark, data_dir))
 
 
+def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a summary of the customers of each sale day, and count periods from these."""
+    daily = _publish(spark, RE.customer_day_sketches(_star(spark, data_dir).fact_sales), "customer_day_sketches")
+    return RE.customers_in_last_days(daily)
+
+
 # Streams ------------------------------------------------------------------------------------
 # Each runs the stream over what the source holds (availableNow) from its checkpoint
 # and returns the result table; a second call resumes and adds nothing twice.
@@ -444,6 +466,12 @@ def streaming_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.first_purchases(days)
 
 
+def streaming_buying_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    source, sales = _table_stream(spark, data_dir, "fact_sales")
+    days = ST.run_to_keyed_log(spark, "customer_sale_days", source, ST.customer_sale_days(sales), ("customer_key", "sale_dt"))
+    return ST.buying_spells(days)
+
+
 # Graph analyses ---------------------------------------------------------------------------
 
 def customer_store_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,13 @@ keeps running (a processing-time trigger), and reads the result back.
   that state off the JVM heap.
 * Deduplication keeps the seen sale keys in state (``dropDuplicates``) and appends
   each key's first row once.
-* The first purchase of a customer is read from its revenue per day, which the stream
-  keeps up to date.
+* The first purchase and the buying spells of a customer are read from its sums per day,
+  which the stream keeps up to date.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -97,6 +97,27 @@ def first_purchases(days: DataFrame) -> DataFrame:
     return first.select("customer_key", "first_sale_dt", "first_day_revenue")
 
 
+def customer_sale_days(sales: DataFrame) -> DataFrame:
+    """Number of sales and exact revenue per customer and day with sales."""
+    dated = sales.where(F.col("sale_dt").isNotNull())
+    return dated.groupBy("customer_key", "sale_dt").agg(F.count(F.lit(1)).alias("sales_count"), exact_sum("sale_total_price_num").alias("revenue"))
+
+
+def buying_spells(days: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Spells of buying: runs of a customer's sale days, each at most ``gap_days`` after the
+    one before. A late sale changes one day, and may so lengthen or join spells."""
+    order = Window.partitionBy("customer_key").orderBy("sale_dt")
+    apart = F.datediff("sale_dt", F.lag("sale_dt").over(order)) > gap_days
+    numbered = days.withColumn("_apart", apart).withColumn("_spell", F.sum(F.when(F.col("_apart"), 1).otherwise(0)).over(order))
+    return numbered.groupBy("customer_key", "_spell").agg(
+        F.min("sale_dt").alias("first_dt"),
+        F.max("sale_dt").alias("last_dt"),
+        F.count(F.lit(1)).alias("sale_days"),
+        F.sum("sales_count").alias("sales_count"),
+        F.sum("revenue").cast("double").alias("revenue"),
+    ).drop("_spell")
+
+
 # Runners ---------------------------------------------------------------------------
 
 def _finish(query, available_now: bool):
