@@ -374,13 +374,14 @@ def conflicting_entity_versions(spark: SparkSession, data_dir: str) -> DataFrame
 # Exports --------------------------------------------------------------------------------
 
 def export_mart_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each mart as a folder of JSON lines (replacing the last export) and
-    return (mart_name, document) as read back from the folders."""
-    root = f"{export_root(spark)}/mart_documents"
+    """Write each mart as a folder of JSON lines and return (mart_name, document) as read
+    back from the folders. Each export has a folder of its own, ``run=<time and id>``, so one
+    that stops part-way leaves earlier ones whole."""
+    root = f"{export_root(spark)}/mart_documents/run={output_target(spark).run_id}"
     parts = []
     for name, mart in M.all_marts(_star(spark, data_dir)).items():
         path = f"{root}/{name}"
-        X.mart_documents(mart).write.mode("overwrite").text(path)
+        X.mart_documents(mart).write.text(path)
         parts.append(spark.read.text(path).select(F.lit(name).alias("mart_name"), F.col("value").alias("document")))
     return reduce(DataFrame.unionByName, parts)
 
@@ -406,6 +407,13 @@ def export_wide_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.groupBy("partition_key").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
 
 
+def export_wide_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write sales_wide clustered by day, store and product, in as many files as the session
+    has shuffle partitions; return what each file holds."""
+    star, files = _star(spark, data_dir), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return X.file_ranges(_publish(spark, X.clustered(M.sales_wide(star), star.fact_sales, files), "sales_wide_clustered"))
+
+
 # Approximate reports --------------------------------------------------------------------
 
 

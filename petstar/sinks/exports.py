@@ -1,5 +1,6 @@
 """Exports of the marts and the sales for other stores: JSON documents, key/value
-records, a property graph of the star's entities, and month-partitioned wide rows.
+records, a property graph of the star's entities, and wide rows, partitioned by month or
+clustered by day, store and product.
 
 Every export is built as a DataFrame here and written by the caller's target, so
 the same plan serves a file folder, a table or a key/value loader.
@@ -9,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from petstar.functions.money import exact_sum
@@ -99,3 +100,44 @@ def graph_edges(fact: DataFrame) -> DataFrame:
 def with_month_partition(wide: DataFrame) -> DataFrame:
     """Wide rows plus ``partition_key`` = 'yyyy-MM' of sale_dt (NULL for undated)."""
     return wide.withColumn("partition_key", F.date_format("sale_dt", "yyyy-MM"))
+
+
+CLUSTERED_BY = ("sale_dt", "store_key", "product_key")
+# Each of the three columns is cut into 2^5 ranges with about as many sales each.
+RANGE_BITS = 5
+
+
+def _place(column: str) -> Column:
+    """A number in the order of the column: days as such, keys by their first hex digits."""
+    return F.unix_date(column).cast("long") if column == "sale_dt" else F.conv(F.substring(column, 1, 8), 16, 10).cast("long")
+
+
+def clustered(wide: DataFrame, sales: DataFrame, files: int) -> DataFrame:
+    """``wide`` in ``files`` partitions, so that a filter on the day, the store or the product
+    alone finds its rows in few of them.
+
+    The bits of the three range numbers alternate in one number, read as a Gray code, by
+    which rows are sorted: from one cell to the next, only one column changes its half, so
+    a file between two cells stays narrow in the others. Ranges are quantiles of
+    ``sales``, so a store with a third of all sales is spread over many files by its days
+    and products. Undated sales count as the first day.
+    """
+    steps = [i / 2**RANGE_BITS for i in range(1, 2**RANGE_BITS)]
+    edges = sales.agg(*[F.percentile_approx(_place(c), steps).alias(c) for c in CLUSTERED_BY]).first()
+    curve = F.lit(0)
+    for offset, column in enumerate(CLUSTERED_BY):
+        bounds = F.array(*map(F.lit, edges[column] or []))
+        place = _place(column)
+        number = F.size(F.filter(bounds, lambda edge: edge < place))
+        for bit in range(RANGE_BITS):
+            curve = curve + F.shiftleft(F.shiftright(number, bit).bitwiseAND(1), 3 * bit + 2 - offset)
+    placed = wide.withColumn("_curve", curve)
+    for shift in (1, 2, 4, 8):
+        placed = placed.withColumn("_curve", F.col("_curve").bitwiseXOR(F.shiftright("_curve", shift)))
+    return placed.repartitionByRange(files, "_curve", *CLUSTERED_BY).sortWithinPartitions("_curve").drop("_curve")
+
+
+def file_ranges(table: DataFrame) -> DataFrame:
+    """Rows of each file of a stored table, and the range of each clustered column in it."""
+    ranges = [f(c).alias(f"{n}_{c}") for c in CLUSTERED_BY for n, f in (("first", F.min), ("last", F.max))]
+    return table.groupBy(F.col("_metadata.file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("row_count"), *ranges)
