@@ -80,3 +80,57 @@ def within(a: str, b: str, allowed: int) -> bool:
     if abs(len(x) - len(y)) > allowed:
         return False
     return (min(len(x), len(y)) > 3 and most_differences(x, y) <= allowed) or edit_distance(x, y, allowed) <= allowed
+
+
+def pairs_within(texts: list[np.ndarray], a: np.ndarray, b: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """Whether ``allowed`` edits turn text ``a`` into text ``b``, for many pairs at once:
+    every step takes the next word of each pair's second text, and has the rows of the
+    first in the bits of numbers. Pairs that need more edits already are left out."""
+    near = np.zeros(len(a), bool)
+    lengths = np.array([len(t) for t in texts])
+    firsts, table = np.unique(a, return_inverse=True)
+    blocks = max(1, -(-int(lengths[firsts].max()) // 64))
+    # Each first text has a line for each of its words, after an empty one for all others.
+    letters, tables, start = [], [], [0]
+    for first in firsts.tolist():
+        known, place = np.unique(texts[first], return_inverse=True)
+        at = np.arange(len(place))
+        bits = np.zeros((len(known) + 1, blocks), np.uint64)
+        np.bitwise_or.at(bits, (place + 1, at // 64), np.uint64(1) << (at % 64).astype(np.uint64))
+        letters.append(known)
+        tables.append(bits)
+        start.append(start[-1] + len(bits))
+    lines = np.concatenate(tables).T.copy()
+    words = np.zeros((int(lengths[b].max()), len(b)), np.int32)
+    for k, (first, second) in enumerate(zip(table.tolist(), b.tolist())):
+        known, other = letters[first], texts[second]
+        found = np.minimum(np.searchsorted(known, other), len(known) - 1)
+        words[: len(other), k] = start[first] + np.where(known[found] == other, found + 1, 0)
+    one, top = np.uint64(1), np.uint64(63)
+    left, distance, ends = np.arange(len(a)), lengths[a], lengths[b]
+    end_block, end_bit = (lengths[a] - 1) // 64, ((lengths[a] - 1) % 64).astype(np.uint64)
+    up, down = np.full((blocks, len(a)), ~np.uint64(0)), np.zeros((blocks, len(a)), np.uint64)
+    for step in range(len(words) + 1):
+        ended = ends == step
+        near[left[ended]] = distance[ended] <= allowed[left[ended]]
+        if step % 32 == 0 or ended.any():
+            go_on = ~ended & (distance - (ends - step) <= allowed[left])
+            if not go_on.all():
+                left, distance, ends, end_block, end_bit = (x[go_on] for x in (left, distance, ends, end_block, end_bit))
+                up, down, words = up[:, go_on], down[:, go_on], words[:, go_on]
+        if not len(left):
+            break
+        rise, fall = np.ones(len(left), np.uint64), np.zeros(len(left), np.uint64)
+        for block in range(blocks):
+            same, u, d = lines[block][words[step]], up[block], down[block]
+            vertical = same | d
+            same = same | fall
+            diagonal = (((same & u) + u) ^ u) | same
+            rises, falls = d | ~(diagonal | u), u & diagonal
+            change = (rises >> end_bit & one).astype(np.int64) - (falls >> end_bit & one).astype(np.int64)
+            distance = distance + np.where(end_block == block, change, 0)
+            next_rise, next_fall = rises >> top, falls >> top
+            rises, falls = rises << one | rise, falls << one | fall
+            up[block], down[block] = falls | ~(vertical | rises), rises & vertical
+            rise, fall = next_rise, next_fall
+    return near

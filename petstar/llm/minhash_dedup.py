@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from petstar.llm.alignment import within
+from petstar.llm.alignment import pairs_within, within
 from petstar.operators.components import connected_components
 from petstar.llm.storage import settled
 
@@ -36,6 +36,8 @@ FIRST_CHARACTER, CHARACTERS = 0x800, 0xD800 - 0x800
 # Longs that hold the bits of odd counts.
 ODD_LONGS = 16
 LONG_WORDS = 5000
+# Words of the pairs that are aligned at once.
+CELLS = 3_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_WEIGHTS = np.cumprod(np.full(256, 0x100000001B3, np.uint64))
 _VISIBLE = np.array([b not in b" \t\n\v\f\r" for b in range(256)])
@@ -160,54 +162,92 @@ def may_align(a: Column, b: Column, odd_a: Column, odd_b: Column, similarity: fl
     return changed <= 2 * _allowed(a, b, similarity)
 
 
-def _to_align(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The pairs of a cell that are not connected and may be similar: one edit changes the
-    length by at most one word, and at most two of the odd counts. A pair with several
-    common entries is left to the first one. Pairs of very long texts are aligned here;
-    those that are similar come without their words."""
+def _counted_words(texts: list[str]) -> list[np.ndarray]:
+    """The words of each text as numbers, where a word's second occurrence has another
+    number than its first: texts have as many numbers in common as words."""
+    lengths = np.array([len(t) for t in texts])
+    codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.int64)
+    ordered = np.sort(np.repeat(np.arange(len(texts)) << 16, lengths) + codes)
+    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+    occurrence = np.arange(len(ordered)) - np.repeat(first, np.diff(first, append=len(ordered)))
+    numbers = np.unique((occurrence << 16) + (ordered & 0xFFFF), return_inverse=True)[1]
+    return np.split(numbers, np.cumsum(lengths)[:-1])
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _near(words: pa.ChunkedArray, a: np.ndarray, b: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """Which pairs of rows differ in no more than the allowed words."""
+    used, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+    texts = [words[row].as_py() for row in used.tolist()]
+    a, b = place[: len(a)], place[len(a) :]
+    if max(map(len, texts)) > max(20 * len(a), 64) or max(map(len, texts)) > LONG_WORDS:  # one by one is faster
+        return np.array([within(texts[x], texts[y], n) for x, y, n in zip(a.tolist(), b.tolist(), allowed.tolist())])
+    return pairs_within([np.frombuffer(t.encode("utf-32-le"), np.uint32) for t in texts], a, b, allowed)
+
+
+def _links_in_cell(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links (a, b) between similar texts that join the components of a cell: fewer than it
+    has texts, since texts that are already connected are not compared.
+
+    An edit changes the length by at most one word, at most two of the odd counts, and
+    takes at most one word from those that both texts have. What is left is aligned, the
+    texts with most common words first. A pair with several common entries is left to the
+    first one."""
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches).combine_chunks()
         ids, component, block, entry, i, j = (rows[c].to_numpy() for c in ("id", "component", "block", "entry", "i", "j"))
+        component = component.copy()
         odd, sketches = (rows[c].combine_chunks().flatten().to_numpy().reshape(len(ids), -1) for c in ("odd", "sketch"))
         odd = odd.view(np.uint64)  # of signed numbers, the bits of the absolute value are counted
         lengths = pc.utf8_length(rows["words"]).to_numpy()
         turn = (sketches[0] == entry[0]).argmax()
-        found, waiting = [], 0
+        counted: list[np.ndarray] = []
+        waiting = [np.zeros((4, 0), np.int64)]
         second = np.flatnonzero(block == j[0])
-        for row in np.flatnonzero(block == i[0]):
+        for row in np.flatnonzero(block == i[0]).tolist():
             others = second[second > row] if i[0] == j[0] else second
             others = others[component[others] != component[row]]
-            allowed = np.floor(np.maximum(lengths[others], lengths[row]) * (1 - similarity) + 1e-9)
+            longest = np.maximum(lengths[others], lengths[row])
+            allowed = np.floor(longest * (1 - similarity) + 1e-9).astype(np.int64)
             changed = np.bitwise_count(odd[others] ^ odd[row]).sum(axis=1, dtype=np.int64)
-            others = others[(np.abs(lengths[others] - lengths[row]) <= allowed) & (changed <= 2 * allowed)]
-            others = others[(sketches[others] == sketches[row]).argmax(axis=1) == turn]
-            long = np.maximum(lengths[others], lengths[row]) > LONG_WORDS
-            if long.any():
-                limit = dict(zip(others.tolist(), np.floor(np.maximum(lengths[others], lengths[row]) * (1 - similarity) + 1e-9).astype(int).tolist()))
-                near = [o for o in others[long].tolist() if within(rows["words"][int(row)].as_py(), rows["words"][o].as_py(), limit[o])]
-                if near:
-                    nothing = pa.nulls(len(near), pa.string())
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(near), ids[row])), pa.array(ids[near]), nothing, nothing], ["a", "b", "w1", "w2"])
-                others = others[~long]
-            found.append((np.full(len(others), row), others))
-            waiting += len(others)
-            if waiting > 2000:
-                yield batch(rows, ids, found)
-                found, waiting = [], 0
-        if waiting:
-            yield batch(rows, ids, found)
-
-    def batch(rows: pa.Table, ids: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        a, b = (np.concatenate(side) for side in zip(*found))
-        words = rows["words"].combine_chunks()
-        return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), words.take(pa.array(a)), words.take(pa.array(b))], ["a", "b", "w1", "w2"])
-
-    return pairs
+            left = (np.abs(lengths[others] - lengths[row]) <= allowed) & (changed <= 2 * allowed)
+            left[left] = (sketches[others[left]] == sketches[row]).argmax(axis=1) == turn
+            others, longest, allowed = others[left], longest[left], allowed[left]
+            if not len(others):
+                continue
+            if not counted:  # very long texts look for anchors instead
+                counted = _counted_words([t.as_py() if n <= LONG_WORDS else "" for t, n in zip(rows["words"], lengths)])
+                has = np.zeros(1 + max((int(c.max()) for c in counted if len(c)), default=0), bool)
+            has[counted[row]] = True
+            apart = longest - [np.count_nonzero(has[counted[o]]) for o in others.tolist()]
+            has[counted[row]] = False
+            apart[longest > LONG_WORDS] = 0
+            left = apart <= allowed
+            waiting.append(np.stack([np.full(left.sum(), row), others[left], allowed[left], apart[left]]))
+        a, b, allowed, apart = np.concatenate(waiting, axis=1)
+        order = np.argsort(apart, kind="stable")
+        a, b, allowed = a[order], b[order], allowed[order]
+        found: list[tuple[int, int]] = []
+        at_once = 64
+        while len(a):
+            near = _near(rows["words"], a[:at_once], b[:at_once], allowed[:at_once])
+            for x, y in zip(a[:at_once][near].tolist(), b[:at_once][near].tolist()):
+                if component[x] != component[y]:
+                    component[component == component[y]] = component[x]
+                    found.append((x, y))
+            a, b, allowed = a[at_once:], b[at_once:], allowed[at_once:]
+            left = component[a] != component[b]
+            a, b, allowed = a[left], b[left], allowed[left]
+            at_once = min(8 * at_once, max(64, CELLS // int(lengths.max())))
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+
+    return links
 
 
 def _near_in_entries(members: DataFrame, forms: DataFrame, similarity: float, cell_rows: int) -> DataFrame:
-    """All similar pairs (a, b) of texts that share an entry and differ in ``component``.
+    """Links (a, b) that connect all similar texts which share an entry and differ in
+    ``component``.
 
     The members of a large entry fall into blocks, and each two blocks are compared in a
     cell of their own."""
@@ -216,8 +256,7 @@ def _near_in_entries(members: DataFrame, forms: DataFrame, similarity: float, ce
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("last") + 1)).join(forms, "id")
     cells = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
     cells = cells.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("other", "last")
-    pairs = cells.groupBy("entry", "i", "j").applyInArrow(_to_align(similarity), "a long, b long, w1 string, w2 string")
-    return pairs.where(F.col("w1").isNull() | aligned(F.col("w1"), F.col("w2"), similarity)).select("a", "b")
+    return cells.groupBy("entry", "i", "j").applyInArrow(_links_in_cell(similarity), "a long, b long")
 
 
 def _near_leaders(pairs: DataFrame, forms: DataFrame, similarity: float) -> DataFrame:

@@ -4,9 +4,10 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from petstar.llm.minhash_dedup import near_duplicate_groups
+from petstar.llm.minhash_dedup import CHARACTERS, FIRST_CHARACTER, ODD_LONGS, _links_in_cell, near_duplicate_groups, word_hashes
 from petstar.llm.suffix_dedup import COVER, PERIOD, equal_strings, remove_repeats
 
 SCHEMA = "doc_id long, text string, id int, words string"
@@ -73,6 +74,25 @@ def test_an_original_links_variants_that_differ_from_each_other(spark):
     assert {r.group_id for r in near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()} == {0}
 
 
+def test_links_of_a_cell_connect_its_near_copies_without_listing_all_pairs():
+    rng = random.Random(8)
+    shared = _words(rng, 60)
+    originals = [shared + _words(rng, 40) for _ in range(4)]  # made-up texts with one passage in common
+    texts = []
+    for n in range(80):
+        words = list(originals[n % 4])
+        words[rng.randrange(100)] = f"changed{n}"
+        texts.append(word_hashes(" ".join(words)) % np.uint64(CHARACTERS) + np.uint64(FIRST_CHARACTER))
+    odd = [np.packbits((np.bincount(t.astype(np.int64) % (64 * ODD_LONGS), minlength=64 * ODD_LONGS) & 1).astype(bool)).view(np.int64) for t in texts]
+    ids, zeros = np.arange(80), np.zeros(80, np.int64)
+    cell = {"id": ids, "component": ids, "block": zeros, "i": zeros, "j": zeros, "entry": zeros + 7}
+    cell |= {"words": [t.astype("<u4").tobytes().decode("utf-32-le") for t in texts], "odd": [o.tolist() for o in odd], "sketch": [[7]] * 80}
+    found = pa.Table.from_batches(_links_in_cell(0.8)(iter([pa.RecordBatch.from_pydict(cell)])))
+    links = list(zip(found["a"].to_pylist(), found["b"].to_pylist()))
+    assert len(links) == 80 - 4
+    assert _groups(links, range(80)) == {n: n % 4 for n in range(80)}
+
+
 def test_very_long_near_copies_are_compared_in_seconds(spark):
     rng = random.Random(9)
     text = _words(rng, 200_000)
