@@ -33,61 +33,46 @@ def customer_store_components(star: StarTables) -> DataFrame:
 def product_pagerank(star: StarTables, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """PageRank over products linked by a common customer, without product pairs.
 
-    The weight from product p to q is the number of customers who bought both.
-    With S_c = sum over the products p of customer c of r(p) / W(p), where W(p)
-    is p's total out-weight (sum over its customers of their product count - 1),
-    the mass q receives is sum over its customers of S_c - r(q) / W(q) per
-    customer. Each round is two aggregations over the (customer, product) links.
-    Products with no out-weight spread their mass evenly. Rounds go on until no rank
-    changes by more than ``tolerance`` of itself; the error shrinks by ``damping`` each.
+    The weight W(p, q) is the number of customers who bought both, and w(p) is p's sum of
+    weights. Weights are the same both ways, so z(p) = rank(p) / w(p) solves the symmetric
+    equations w(p) z(p) - damping * sum of W(p, q) z(q) = 1, up to a common factor. They
+    are solved by conjugate gradients, which need far fewer rounds than passing rank on.
+
+    With S(c) = sum of z over the products of customer c, the sum of W(p, q) z(q) is the sum
+    of S(c) - z(p) over p's customers: two aggregations a round over the links, which hold
+    numbers instead of keys. Products without links spread their rank evenly, which only
+    changes the common factor. Rounds go on until no rank can be wrong by more than
+    ``tolerance`` of itself.
     """
-    links = star.fact_sales.select("customer_key", "product_key").distinct()
-    sizes = links.groupBy("customer_key").agg(F.count(F.lit(1)).alias("_k"))
-    links = materialize(links.join(sizes, "customer_key"))
-    out_w = links.groupBy("product_key").agg(
-        F.sum(F.col("_k") - 1).cast("double").alias("_w"), F.count(F.lit(1)).alias("_m")
-    )
-    n = out_w.count()
-    if n == 0:
-        return out_w.select("product_key", F.lit(None).cast("double").alias("pagerank"), F.lit(None).cast("int").alias("rank_position"))
-    ranks = materialize(out_w.withColumn("pagerank", F.lit(1.0 / n)))
-    while True:
-        share = F.when(F.col("_w") > 0, F.col("pagerank") / F.col("_w")).otherwise(F.lit(0.0))
-        per_product = ranks.select("product_key", share.alias("_s"), "_w", "_m", "pagerank")
-        dangling = per_product.where(F.col("_w") == 0).agg(F.coalesce(F.sum("pagerank"), F.lit(0.0)).alias("_d"))
-        per_customer = links.join(per_product.select("product_key", "_s"), "product_key").groupBy("customer_key").agg(
-            F.sum("_s").alias("_sc")
-        )
-        received = (
-            links.join(per_customer, "customer_key")
-            .groupBy("product_key")
-            .agg(F.sum("_sc").alias("_in"))
-        )
-        # One-row aggregate: the dangling mass, broadcast to every product.
-        new = (
-            per_product.join(received, "product_key", "left")
-            .withColumn("_one", F.lit(1))
-            .join(F.broadcast(dangling.withColumn("_one", F.lit(1))), "_one")
-            .select(
-                "product_key",
-                "_w",
-                "_m",
-                "pagerank",
-                (
-                    (1 - damping) / n
-                    + damping * (F.coalesce(F.col("_in"), F.lit(0.0)) - F.col("_m") * F.col("_s"))
-                    + damping * F.col("_d") / n
-                ).alias("_new"),
-            )
-        )
-        new = materialize(new)
-        delta = new.agg(F.max(F.abs(F.col("_new") - F.col("pagerank")) / F.col("_new")).alias("d")).first()["d"]
-        ranks = new.select("product_key", "_w", "_m", F.col("_new").alias("pagerank"))
-        if delta is None or delta < tolerance:
+    bought = star.fact_sales.select("customer_key", "product_key").where("customer_key is not null and product_key is not null")
+    bought = materialize(bought.distinct())
+    products = materialize(bought.select("product_key").distinct().withColumn("_p", F.monotonically_increasing_id()))
+    baskets = bought.groupBy("customer_key").agg(F.count(F.lit(1)).alias("_k")).where("_k > 1")
+    baskets = materialize(baskets.withColumn("_c", F.monotonically_increasing_id()))
+    sized = materialize(bought.join(baskets, "customer_key").join(products, "product_key").select("_c", "_p", "_k"))
+    links = sized.select("_c", "_p")
+
+    w, z, left, way, product = (F.col(c) for c in ("_w", "_z", "_left", "_way", "_product"))
+    state = sized.groupBy("_p").agg(F.sum(F.col("_k") - 1).cast("double").alias("_w"), F.count(F.lit(1)).alias("_m"))
+    state = materialize(state.select("*", F.lit(0.0).alias("_z"), F.lit(1.0).alias("_left"), (1 / w).alias("_way")))
+    while not state.isEmpty():
+        per_customer = links.join(state.select("_p", "_way"), "_p").groupBy("_c").agg(F.sum("_way").alias("_s"))
+        received = links.join(per_customer, "_c").groupBy("_p").agg(F.sum("_s").alias("_in"))
+        state = state.join(received, "_p").withColumn("_product", w * way - damping * (F.col("_in") - F.col("_m") * way))
+        state = materialize(state.drop("_in"))
+        before = state.agg(F.sum(left * left / w).alias("size"), F.sum(way * product).alias("along")).first()
+        step = before["size"] / before["along"]
+        state = state.withColumns({"_z": z + step * way, "_left": left - step * product})
+        after = state.agg(F.sum(left * left / w).alias("size"), F.max(F.abs(left) / w).alias("worst"), F.min("_z").alias("least")).first()
+        if after["worst"] <= tolerance * (1 - damping) * after["least"]:
             break
-    ranked = dense_rank_global(
-        ranks.select("product_key", "pagerank"),
+        state = state.withColumn("_way", left / w + after["size"] / before["size"] * way).drop("_product")
+
+    ranks = products.join(state.select("_p", (w * z).alias("_rank")), "_p", "left")
+    ranks = materialize(ranks.select("product_key", F.coalesce("_rank", F.lit(1.0)).alias("_rank")))
+    total = ranks.agg(F.sum("_rank")).first()[0] or 1.0
+    return dense_rank_global(
+        ranks.select("product_key", (F.col("_rank") / total).alias("pagerank")),
         [SortKey("pagerank", descending=True), SortKey("product_key", descending=False)],
         "rank_position",
     )
-    return ranked

@@ -1,9 +1,12 @@
 """Graph analyses against brute force: union-find and dense power iteration."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 
 from petstar import runs
+from petstar.plans import graph
 
 
 def test_components_match_union_find(spark, sf001):
@@ -62,3 +65,19 @@ def test_pagerank_matches_power_iteration(spark, sf001):
         assert abs(got[p].pagerank - r[i]) <= 1e-6 * r[i]
     order = sorted(products, key=lambda p: (-got[p].pagerank, p))
     assert [got[p].rank_position for p in order] == list(range(1, n + 1))
+
+
+def test_pagerank_of_a_chain_takes_few_rounds(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(graph, "materialize", lambda df, keep=graph.materialize: stored.append(1) or keep(df))
+    # Customer n buys products n and n + 1; one more customer buys a product nobody else does.
+    sales = spark.createDataFrame([(f"c{n}", f"p{n + k}") for n in range(7) for k in (0, 1)] + [("d", "q")], "customer_key string, product_key string")
+    got = {r.product_key: r.pagerank for r in graph.product_pagerank(SimpleNamespace(fact_sales=sales)).collect()}
+    links = np.eye(9, k=1)
+    links[7, 8] = 0
+    links += links.T
+    passed = links / np.maximum(links.sum(axis=0), 1)
+    passed[:, 8] = 1 / 9
+    want = np.linalg.solve(np.eye(9) - 0.85 * passed, np.full(9, 0.15 / 9))
+    np.testing.assert_allclose([got[f"p{n}"] for n in range(8)] + [got["q"]], want, rtol=1e-7)
+    assert len(stored) < 20
