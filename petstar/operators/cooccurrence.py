@@ -1,8 +1,12 @@
-"""Item co-occurrence counts as a blocked matrix product.
+"""Item co-occurrence counts: how many baskets hold both of two items.
 
-For baskets (here: customers) and items (products), let M be the 0/1 matrix with a
-row per basket and a column per item. The number of baskets holding both items a
-and b is entry (a, b) of M^T M. The product is computed by blocks:
+A basket of ordinary size (here: a customer and its products) lists its own pairs, which
+are then counted. That makes no more rows than there are pairs to count, however many
+different items there are.
+
+Baskets with more than ``item_block`` items would list very many pairs in one task. For
+them, let M be the 0/1 matrix with a row per basket and a column per item; entry (a, b) of
+M^T M is the count of a and b. The product is computed by blocks:
 
 * items get a dense index in text order (so ``a < b`` by index is ``a < b`` by
   text) and fall into blocks of ``item_block`` consecutive indexes;
@@ -11,16 +15,14 @@ and b is entry (a, b) of M^T M. The product is computed by blocks:
 * one task computes M[k, i]^T M[k, j] for a basket group k and an item block pair
   i <= j, accumulating a fixed ``item_block`` x ``item_block`` count matrix, and
   emits its non-zero entries;
-* the per-task counts are summed over basket groups with a partial aggregation.
+* a link is sent only to pairs of blocks in which its basket has links.
 
 A task's input is the links of one basket group in two item blocks and its output
 is at most ``item_block ** 2`` counts, whatever one basket or one item holds: a
 basket with every item is one row of M, spread over all block pairs. Inside a task,
 basket chunks are multiplied as dense float32 matrices when they are dense enough,
 otherwise by expanding each basket's links in the two blocks and counting with
-``bincount``; either way a chunk's work and memory are bounded. Each link is sent
-to every block pair that holds its block, so the shuffle is the links times the
-number of item blocks.
+``bincount``; either way a chunk's work and memory are bounded.
 """
 
 from __future__ import annotations
@@ -130,46 +132,38 @@ def _sparse_chunk(counts, a_r, a_c, b_c, a_start, b_start, b_per_row, pairs_per_
         row = end
 
 
-def co_occurrence_counts(
-    links: DataFrame,
-    basket_col: str,
-    item_col: str,
-    item_block: int = ITEM_BLOCK,
-    links_per_group_block: int = LINKS_PER_GROUP_BLOCK,
+def numbered_co_occurrence(
+    links: DataFrame, item_block: int = ITEM_BLOCK, links_per_group_block: int = LINKS_PER_GROUP_BLOCK
 ) -> DataFrame:
-    """(item_a, item_b, n_common) for every item pair sharing a basket, item_a < item_b.
+    """``_a``, ``_b`` and ``_n``, the baskets with both, for items ``_a < _b`` that share one.
 
-    ``links`` holds (basket, item) rows; repeats and NULLs are dropped first.
+    ``links`` holds each ``_basket`` and ``_item`` pair once, items as numbers without
+    large gaps. It is read several times; pass a stored table.
     """
-    distinct_links = materialize(
-        links.where(F.col(basket_col).isNotNull() & F.col(item_col).isNotNull())
-        .select(F.col(basket_col).alias("_basket"), F.col(item_col).alias("_item"))
-        .distinct()
-    )
-    index = materialize(
-        dense_rank_global(distinct_links.select("_item").distinct(), [SortKey("_item", descending=False)], "_idx")
-    )
-    n_items = index.count()
-    if n_items < 2:
-        return distinct_links.sparkSession.createDataFrame([], "item_a string, item_b string, n_common bigint")
-    block = max(1, min(item_block, n_items))
-    n_blocks = math.ceil(n_items / block)
-
-    idx0 = F.col("_idx") - 1
+    large = materialize(links.groupBy("_basket").count().where(F.col("count") > item_block).select("_basket"))
+    baskets = links.join(large, "_basket", "left_anti").groupBy("_basket").agg(F.array_sort(F.collect_list("_item")).alias("_items"))
+    first = baskets.select("_items", F.posexplode("_items").alias("_at", "_a"))
+    later = F.slice("_items", F.col("_at") + 2, F.size("_items"))
+    counts = first.select("_a", F.explode(later).alias("_b")).withColumn("_n", F.lit(1).cast("long"))
+    if not large.isEmpty():
+        counts = counts.unionByName(_large_basket_counts(links.join(large, "_basket"), item_block, links_per_group_block))
+    return counts.groupBy("_a", "_b").agg(F.sum("_n").alias("_n"))
+
+
+def _large_basket_counts(links: DataFrame, block: int, links_per_group_block: int) -> DataFrame:
+    """Counts per basket group, by blocks of the matrix product."""
     placed = materialize(
-        distinct_links.join(index, "_item").select(
-            "_basket",
-            F.floor(idx0 / block).cast("int").alias("_blk"),
-            (idx0 % block).cast("int").alias("_col"),
+        links.select(
+            "_basket", F.floor(F.col("_item") / block).cast("int").alias("_blk"), (F.col("_item") % block).cast("int").alias("_col")
         )
     )
     # One row per item block: the fullest block sets the number of basket groups.
     fullest = placed.groupBy("_blk").count().agg(F.max("count").alias("m")).first()["m"]
     groups = max(1, math.ceil(fullest / links_per_group_block))
     entries = placed.withColumn("_group", F.pmod(F.xxhash64("_basket"), F.lit(groups)))
-    # Each link goes to every block pair (lo, hi) that contains its block.
-    partner = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    spread = entries.select("*", partner.alias("_other")).select(
+    # Each link goes to the block pairs (lo, hi) of its block and another one of its basket.
+    others = placed.select("_basket", F.col("_blk").alias("_other")).distinct()
+    spread = entries.join(others, "_basket").select(
         "_group",
         "_basket",
         "_blk",
@@ -177,13 +171,30 @@ def co_occurrence_counts(
         F.least("_blk", "_other").alias("_lo"),
         F.greatest("_blk", "_other").alias("_hi"),
     )
-    per_task = spread.groupBy("_group", "_lo", "_hi").applyInPandas(
-        lambda pdf: _block_counts(pdf, block), schema=_COUNTS_SCHEMA
-    )
-    summed = per_task.groupBy("_a", "_b").agg(F.sum("_n").alias("n_common"))
-    names = index.select((F.col("_idx") - 1).cast("long").alias("_i"), F.col("_item"))
-    return (
-        summed.join(names.withColumnRenamed("_i", "_a").withColumnRenamed("_item", "item_a"), "_a")
-        .join(names.withColumnRenamed("_i", "_b").withColumnRenamed("_item", "item_b"), "_b")
-        .select("item_a", "item_b", F.col("n_common").cast("bigint"))
+    return spread.groupBy("_group", "_lo", "_hi").applyInPandas(lambda pdf: _block_counts(pdf, block), schema=_COUNTS_SCHEMA)
+
+
+def co_occurrence_counts(
+    links: DataFrame,
+    basket_col: str,
+    item_col: str,
+    item_block: int = ITEM_BLOCK,
+    links_per_group_block: int = LINKS_PER_GROUP_BLOCK,
+    at_least: int = 1,
+) -> DataFrame:
+    """(item_a, item_b, n_common) for every item pair sharing ``at_least`` so many baskets,
+    item_a < item_b.
+
+    ``links`` holds (basket, item) rows; repeats and NULLs are dropped first.
+    """
+    distinct_links = materialize(
+        links.where(F.col(basket_col).isNotNull() & F.col(item_col).isNotNull())
+        .select(F.col(basket_col).alias("_basket"), F.col(item_col).alias("_name"))
+        .distinct()
     )
+    index = dense_rank_global(distinct_links.select("_name").distinct(), [SortKey("_name", descending=False)], "_idx")
+    index = materialize(index.select("_name", (F.col("_idx") - 1).cast("long").alias("_item")))
+    numbered = materialize(distinct_links.join(index, "_name").select("_basket", "_item"))
+    counts = numbered_co_occurrence(numbered, item_block, links_per_group_block).where(F.col("_n") >= at_least)
+    a, b = (index.select(F.col("_item").alias(f"_{x}"), F.col("_name").alias(f"item_{x}")) for x in "ab")
+    return counts.join(a, "_a").join(b, "_b").select("item_a", "item_b", F.col("_n").alias("n_common"))

@@ -1,9 +1,8 @@
 """Market-basket analysis: products bought by the same customers.
 
-A customer's basket is every product of its sale lines (rows with both keys). Pair
-counts come from the blocked co-occurrence product, so no task lists the product
-pairs of one customer however many products that customer buys; per-product and
-total customer counts are aggregations over the same distinct links.
+A customer's basket is every product of its sale lines (rows with both keys). Customers
+list the pairs of their products, those with very many products in blocks over several
+tasks; per-product and total customer counts are aggregations over the same distinct links.
 """
 
 from __future__ import annotations
@@ -28,16 +27,14 @@ def product_co_purchase_pairs(star: StarTables, min_customers: int = MIN_COMMON_
     all customers / (customers of a * customers of b).
     """
     fact = star.fact_sales
-    links = fact.select("customer_key", "product_key").where(
+    links = materialize(fact.select("customer_key", "product_key").where(
         F.col("customer_key").isNotNull() & F.col("product_key").isNotNull()
-    ).distinct()
+    ).distinct())
     per_product = links.groupBy("product_key").agg(F.count(F.lit(1)).alias("_customers"))
     # A pair cannot have more common customers than either product has customers,
     # so products below the bound are left out of the pair count (exact pruning).
     frequent = per_product.where(F.col("_customers") >= min_customers).select("product_key")
-    pairs = co_occurrence_counts(links.join(frequent, "product_key"), "customer_key", "product_key").where(
-        F.col("n_common") >= min_customers
-    )
+    pairs = co_occurrence_counts(links.join(frequent, "product_key"), "customer_key", "product_key", at_least=min_customers)
     # One-row aggregate: broadcasting it is bounded.
     total = (
         fact.where(F.col("customer_key").isNotNull())

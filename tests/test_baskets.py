@@ -71,3 +71,11 @@ def test_pairs_match_brute_force(spark, sf001):
         assert row.customers_both == n
         assert row.support == pytest.approx(n / customers)
         assert row.lift == pytest.approx(n * customers / (per_product[a] * per_product[b]))
+
+
+def test_ordinary_baskets_are_not_sent_to_every_block_of_items(spark):
+    """Made-up baskets of two items each: work follows the pairs, not the number of items."""
+    links = spark.range(2000).selectExpr("id div 2 as basket", "format_string('%06d', id) as item")
+    counts = co_occurrence_counts(links, "basket", "item", item_block=64)
+    assert "InPandas" not in counts._jdf.queryExecution().toString()
+    assert counts.agg({"n_common": "sum"}).first()[0] == counts.count() == 1000
