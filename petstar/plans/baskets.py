@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petstar.operators.cooccurrence import co_occurrence_counts
+from petstar.operators.cooccurrence import co_occurrence_counts, numbered_co_occurrence
 from petstar.operators.lineage import materialize
 from petstar.operators.ranking import SortKey, dense_rank_global
 from petstar.operators.recommend import best_new_items
@@ -73,14 +73,15 @@ def product_recommendations(star: StarTables, top: int = 10) -> DataFrame:
     customers = materialize(dense_rank_global(bought.select("customer_key").distinct(), [SortKey("customer_key", descending=False)], "_basket"))
     products = bought.groupBy("product_key").agg(F.count(F.lit(1)).alias("_n"))
     products = materialize(dense_rank_global(products, [SortKey("product_key", descending=False)], "_item"))
-    links = bought.join(customers, "customer_key").join(products, "product_key").select(F.col("_basket").cast("long"), F.col("_item").cast("long"))
+    links = bought.join(customers, "customer_key").join(products, "product_key")
+    links = materialize(links.select(F.col("_basket").cast("long"), F.col("_item").cast("long")))
 
-    a, b = (products.select(F.col("product_key").alias(f"item_{x}"), F.col("_item").cast("long").alias(f"_{x}"), F.col("_n").alias(f"_n{x}")) for x in "ab")
-    pairs = co_occurrence_counts(bought, "customer_key", "product_key").join(a, "item_a").join(b, "item_b")
-    similarity = (F.col("n_common") / F.sqrt(F.col("_na").cast("double") * F.col("_nb"))).alias("_similarity")
+    a, b = (products.select(F.col("_item").cast("long").alias(f"_{x}"), F.col("_n").alias(f"_n{x}")) for x in "ab")
+    pairs = numbered_co_occurrence(links).join(a, "_a").join(b, "_b")
+    similarity = (F.col("_n") / F.sqrt(F.col("_na").cast("double") * F.col("_nb"))).alias("_similarity")
     similar = materialize(pairs.select("_a", "_b", similarity))
     both_ways = similar.toDF("_from", "_item", "_similarity").unionByName(similar.toDF("_item", "_from", "_similarity"))
-    best = best_new_items(materialize(links), both_ways, top)
+    best = best_new_items(links, both_ways, top)
     return best.join(customers, "_basket").join(products, "_item").select(
         "customer_key", F.col("rank_position").cast("int").alias("rank_position"), "product_key", F.col("_score").alias("score")
     )

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from petstar.operators import recommend
@@ -28,3 +29,24 @@ def test_best_new_items_equal_a_plain_search(spark, monkeypatch, links, similari
     similar = spark.createDataFrame([(i, j, w) for (i, j), w in weights.items()], "_from long, _item long, _similarity double")
     found = recommend.best_new_items(pairs, similar, 3).select("_basket", "rank_position", "_item", "_score").collect()
     assert sorted(map(tuple, found)) == sorted(want)
+
+
+@pytest.mark.parametrize("wide", [0, 3, 10**6])
+def test_widely_held_items_are_summed_once_for_all_their_baskets(monkeypatch, wide):
+    """Made-up baskets, with all items, some and none of them counted as widely held."""
+    rng = random.Random(wide)
+    held = {b: {0, *rng.sample(range(1, 60), rng.randint(0, 5))} if b % 4 else {rng.randrange(60)} for b in range(80)}
+    weights = {(i, j): rng.choice([0.25, 0.5, 0.125]) for i in range(60) for j in range(60) if i != j and (i == 0 or rng.random() < 0.2)}
+    links = pa.table({
+        "_basket": list(held), "_items": pa.array([list(i) for i in held.values()], pa.list_(pa.int64())),
+        "_size": [len(i) for i in held.values()], "_least": [0.0] * len(held),
+    })
+    similar = pa.table({"_from": [i for i, _ in weights], "_item": [j for _, j in weights], "_similarity": list(weights.values())})
+    monkeypatch.setattr(recommend, "WIDE_BASKETS", wide)
+    monkeypatch.setattr(recommend, "CELLS", 300)
+    want = []
+    for basket, items in held.items():
+        scores = {j: sum(weights.get((i, j), 0) for i in items) for j in set(range(60)) - items}
+        want += [(basket, j, scores[j]) for j in sorted(scores, key=lambda j: (-scores[j], j))[:4] if scores[j]]
+    got = recommend._best(links, similar, 4).to_pydict()
+    assert sorted(zip(*got.values())) == sorted(want)
