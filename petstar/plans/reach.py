@@ -11,6 +11,8 @@ from petstar.sources.tables import StarTables
 # 2^14 registers: a standard error of 0.8 %, in at most 16 KB for a day.
 SKETCH_BITS = 14
 BLOCK_DAYS = 16
+# A task holds up to twelve groups for each of so many sales.
+SALES_PER_TASK = 100_000
 
 
 def _group(**columns: Column | None) -> Column:
@@ -25,11 +27,13 @@ def customer_reach_by_place(star: StarTables) -> DataFrame:
     Distinct customers can't be added up, so each level needs its own. The sales are read
     once and reduced to one row per customer, store and month. These are sent to the
     customer's task, where all levels are formed and repeats dropped without another
-    shuffle; what leaves it are counts. A customer has at most a row per store and month.
+    shuffle; what leaves it are counts. A customer has at most a row per store and month,
+    and there are as many tasks as keep the groups of each few.
     """
+    tasks = star.fact_sales.count() // SALES_PER_TASK + 1
     year, month = F.year("sale_dt").alias("year"), F.month("sale_dt").alias("month")
     met = star.fact_sales.select("customer_key", "store_key", year, month).distinct()
-    met = met.join(star.dim_store.select("store_key", "country", "city"), "store_key", "left").repartition("customer_key")
+    met = met.join(star.dim_store.select("store_key", "country", "city"), "store_key", "left").repartition(tasks, "customer_key")
     country, city, store = F.col("country"), F.col("city"), F.col("store_key")
     places = F.array(
         _group(place_level=F.lit("store"), country=country, city=city, store_key=store),

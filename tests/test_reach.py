@@ -4,6 +4,7 @@ import datetime
 import math
 
 from petstar import runs
+from petstar.plans import reach
 from petstar.sources.tables import read_table
 
 
@@ -20,3 +21,12 @@ def test_customers_of_the_last_days_from_daily_summaries(spark, sf001):
             errors.append(row[f"customers_{span}d"] / len(exact) - 1)
         assert max(map(abs, errors)) <= 0.1
         assert math.sqrt(sum(e * e for e in errors) / len(errors)) <= 0.02
+
+
+def test_each_task_forms_the_groups_of_a_bounded_number_of_sales(spark, sf001, monkeypatch):
+    whole = sorted(map(str, runs.customer_reach_by_place(spark, sf001).collect()))
+    monkeypatch.setattr(reach, "SALES_PER_TASK", 100)
+    tasks = read_table(spark, sf001, "fact_sales").count() // 100 + 1
+    divided = runs.customer_reach_by_place(spark, sf001)
+    assert f", {tasks})" in divided._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, divided.collect())) == whole
