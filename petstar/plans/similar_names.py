@@ -27,22 +27,21 @@ def similar_names(names: DataFrame, similarity: float = 0.7) -> DataFrame:
     Two such names share a piece among the rarest few of each, so only names that meet in
     one of these are compared, and pieces that very many names have bring none together
     unless a name consists of little else. No pair above the threshold is lost.
+
+    Names carry their pieces to where they meet and are compared there, and only alike ones
+    are kept. So no task holds the pairs that it compares, many more than those it finds.
     """
-    pieces = materialize(names.select("name").distinct().select("name", name_pieces(F.col("name")).alias("pieces")))
-    single = pieces.select("name", F.explode("pieces").alias("piece"))
+    single = materialize(names.select("name").distinct().select("name", F.explode(name_pieces(F.col("name"))).alias("piece")))
     counts = single.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))
     ranked = single.join(counts, "piece").groupBy("name").agg(F.array_sort(F.collect_list(F.struct("n", "piece"))).alias("ranked"))
     size = F.size("ranked")
     rare = F.slice("ranked", F.lit(1), size - F.ceil(size * similarity - 1e-9).cast("int") + 1)
-    keys = ranked.select("name", size.alias("size"), F.explode(rare.getField("piece")).alias("piece"))
-    a, b = (keys.select("piece", F.col("name").alias(x), F.col("size").alias(f"_{x}")) for x in "ab")
-    alike = (F.col("a") < F.col("b")) & (F.least("_a", "_b") >= F.greatest("_a", "_b") * similarity - 1e-9)
-    met = a.join(b, "piece").where(alike).select("a", "b").distinct()
-    for x in "ab":
-        met = met.join(pieces.select(F.col("name").alias(x), F.col("pieces").alias(f"_{x}")), x)
-    common = F.size(F.array_intersect("_a", "_b"))
-    found = met.select("a", "b", (common / (F.size("_a") + F.size("_b") - common)).alias("similarity"))
-    return found.where(F.col("similarity") >= similarity - 1e-12)
+    keys = ranked.select("name", F.col("ranked.piece").alias("pieces"), F.explode(rare.getField("piece")).alias("piece"))
+    a, b = (keys.select("piece", F.col("name").alias(x), F.col("pieces").alias(f"_{x}"), F.size("pieces").alias(f"_n{x}")) for x in "ab")
+    alike = (F.col("a") < F.col("b")) & (F.least("_na", "_nb") >= F.greatest("_na", "_nb") * similarity - 1e-9)
+    met = a.join(b, "piece").where(alike).withColumn("_common", F.size(F.array_intersect("_a", "_b")))
+    found = met.select("a", "b", (F.col("_common") / (F.col("_na") + F.col("_nb") - F.col("_common"))).alias("similarity"))
+    return found.where(F.col("similarity") >= similarity - 1e-12).distinct()
 
 
 def similar_partner_names(star: StarTables, similarity: float = 0.7) -> DataFrame:

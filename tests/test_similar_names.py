@@ -34,3 +34,11 @@ def test_equals_comparing_all_pairs(spark):
 def test_names_are_compared_without_case_and_extra_spaces(spark):
     rows = spark.createDataFrame([("  Pet   SHOP ",), ("Café",), ("  ",), (None,)], "n string").coalesce(1)
     assert [r[0] for r in rows.select(compared_name(F.col("n"))).collect()] == ["pet shop", "café", "", None]
+
+
+def test_compared_pairs_are_not_kept_until_they_are_alike(spark):
+    """Pairs that share a rare piece are compared before repeats are dropped, not after."""
+    names = spark.createDataFrame([("pet shop",), ("pet shops",)], "name string")
+    plan = similar_names(names)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [a#" in plan and "Aggregate [a#" not in plan.rsplit("array_intersect", 1)[1]
+    assert [tuple(r)[:2] for r in similar_names(names).collect()] == [("pet shop", "pet shops")]
