@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petstar.functions.keys import CUSTOMER_KEY_PARTS, PRODUCT_KEY_PARTS, SELLER_KEY_PARTS, STORE_KEY_PARTS, SUPPLIER_KEY_PARTS, hash_key
 from petstar.functions.parse import parse_date
-from petstar.operators.lineage import materialize
+from petstar.operators.lineage import materialize, shuffles_removed
 from petstar.plans import star as S
 from petstar.sinks.tables import TableTarget
 
@@ -27,59 +27,112 @@ ENTITIES = {
 }
 
 
-def daily_versions(raw: DataFrame, entity: str) -> DataFrame:
-    """Per key and day with sales: ``version`` (the attributes on most rows of that day; in
-    a tie, those that sort first), ``sales`` of the day, and ``valid_from``, the first day
-    of the span of days that this version belongs to.
+# Keys with this share of all sales, or more, are counted before their rows come together.
+FREQUENT_SHARE = 0.01
 
-    Rows are counted per key, day and version before anything is compared, so a key with
-    many sales shrinks inside the map tasks, and the windows see days, not sales.
+
+def frequent_keys(raw: DataFrame) -> dict[str, list[str]]:
+    """Per entity, the keys with at least ``FREQUENT_SHARE`` of all sales, and at most a few
+    hundred others."""
+    keys = raw.select(*[hash_key(parts).alias(entity) for entity, (parts, _) in ENTITIES.items()])
+    found = keys.freqItems(keys.columns, FREQUENT_SHARE).first()
+    return dict(zip(keys.columns, found))
+
+
+def counted_versions(raw: DataFrame, entity: str, frequent: list[str]) -> DataFrame:
+    """``key`` (as bytes), ``sale_dt``, the attributes, and ``sales``: the dated rows that have them.
+
+    Attributes are most of what moves, so they move once: all rows of a key go to one
+    partition, and whatever is grouped or ordered by key afterwards stays there. Rows of
+    ``frequent`` keys are counted first and arrive as days and versions, not as sales.
     """
     parts, columns = ENTITIES[entity]
-    key, attributes = f"{entity}_key", columns()
-    rows = raw.select(hash_key(parts).alias(key), parse_date("sale_date").alias("sale_dt"), *[c.alias(a) for a, c in attributes.items()])
-    counted = rows.where("sale_dt is not null").groupBy(key, "sale_dt", *attributes).agg(F.count(F.lit(1)).alias("_n"))
-    best = F.min(F.struct(-F.col("_n"), F.struct(*attributes).alias("version"))).getField("version")
-    daily = counted.groupBy(key, "sale_dt").agg(best.alias("version"), F.sum("_n").alias("sales"))
-    days = Window.partitionBy(key).orderBy("sale_dt")
-    before = F.lag("version").over(days)
-    started = F.when(before.isNull() | ~before.eqNullSafe(F.col("version")), F.col("sale_dt"))
-    return daily.withColumn("_started", started).withColumn("valid_from", F.last("_started", ignorenulls=True).over(days)).drop("_started")
+    group = ["key", "sale_dt", *columns()]
+    rows = raw.select(hash_key(parts).alias("key"), parse_date("sale_date").alias("sale_dt"), *[c.alias(a) for a, c in columns().items()])
+    rows, often = rows.where("sale_dt is not null"), F.col("key").isin(frequent)
+    single = rows.where(~often).withColumn("sales", F.lit(1).cast("long"))
+    counted = rows.where(often).groupBy(*group).agg(F.count(F.lit(1)).alias("sales"))
+    together = single.unionByName(counted).withColumn("key", F.unhex("key")).repartition("key")
+    return together.groupBy(*group).agg(F.sum("sales").alias("sales"))
+
 
+def version_spans(raw: DataFrame, entity: str, frequent: list[str]) -> DataFrame:
+    """One row per key and span of days with one version: ``key`` (as bytes), ``valid_from``,
+    ``valid_to`` (NULL for the last one), the attributes, the columns that changed, its
+    sales, and ``sale_days``, the days of those sales.
 
-def version_table(daily: DataFrame, entity: str) -> DataFrame:
-    """One row per key and span of days with one version: its attributes, ``valid_from``,
-    ``valid_to`` (NULL for the last one), the columns that changed, and its sales."""
-    key, attributes = f"{entity}_key", list(ENTITIES[entity][1]())
-    spans = daily.groupBy(key, "valid_from").agg(F.min("version").alias("version"), F.sum("sales").alias("sales_count"))
-    order = Window.partitionBy(key).orderBy("valid_from")
+    The version of a day is the one on most of its rows; in a tie, the one that sorts first.
+    """
+    attributes = list(ENTITIES[entity][1]())
+    best = F.min(F.struct(-F.col("sales"), F.struct(*attributes).alias("version"))).getField("version")
+    daily = counted_versions(raw, entity, frequent).groupBy("key", "sale_dt").agg(best.alias("version"), F.sum("sales").alias("sales"))
+    days = Window.partitionBy("key").orderBy("sale_dt")
+    before = F.lag("version").over(days)
+    started = F.when(before.isNull() | ~before.eqNullSafe(F.col("version")), F.col("sale_dt"))
+    daily = daily.withColumn("_started", started).withColumn("valid_from", F.last("_started", ignorenulls=True).over(days))
+    spans = daily.groupBy("key", "valid_from").agg(
+        F.min("version").alias("version"), F.sum("sales").alias("sales_count"), F.collect_list("sale_dt").alias("sale_days")
+    )
+    order = Window.partitionBy("key").orderBy("valid_from")
     spans = spans.withColumns({"_before": F.lag("version").over(order), "valid_to": F.date_sub(F.lead("valid_from").over(order), 1)})
     differs = [F.when(~F.col("version")[a].eqNullSafe(F.col("_before")[a]), F.lit(a)) for a in attributes]
     changed = F.when(F.col("_before").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs)))
-    return spans.select(key, "valid_from", "valid_to", "version.*", changed.alias("changed_columns"), "sales_count")
+    return spans.select("key", "valid_from", "valid_to", "version.*", changed.alias("changed_columns"), "sales_count", "sale_days")
+
+
+def _text_key(key: str) -> Column:
+    """The key as the star has it, from its bytes."""
+    return F.lower(F.hex(key))
+
 
+def version_table(spans: DataFrame, entity: str) -> DataFrame:
+    """The spans as the table of an entity's versions."""
+    return spans.select(_text_key("key").alias(f"{entity}_key"), *[c for c in spans.columns if c not in ("key", "sale_days")])
 
-def versioned_fact(raw: DataFrame, daily: dict[str, DataFrame]) -> DataFrame:
+
+def _digest(*parts: Column) -> Column:
+    """16 bytes that stand for the parts; NULL if one is NULL."""
+    return F.substring(F.unhex(F.sha2(F.concat(*[p.cast("binary") for p in parts]), 256)), 1, 16)
+
+
+def versioned_fact(raw: DataFrame, spans: dict[str, DataFrame]) -> DataFrame:
     """The sales fact with, per entity, the first day of the version that held on the day of
     the sale (``customer_valid_from`` and so on). With the key it names one row of the
     version table. Undated sales stay, without versions.
 
-    Every dated sale has its own key and day among the daily versions, so the lookup is
-    an equality join, also for keys with very many versions.
+    Every dated sale has its own key and day among the days of the spans, so the lookup is
+    an equality join, also for keys with very many versions. Only digests go through it, of
+    a sale's keys and day and of each key and day; the sale itself moves once, to meet what
+    was found. Sales with equal keys and days have equal versions.
     """
     fact = S.build_fact_sales(raw)
-    for entity, days in daily.items():
-        key = f"{entity}_key"
-        fact = fact.join(days.select(key, "sale_dt", F.col("valid_from").alias(f"{entity}_valid_from")), [key, "sale_dt"], "left")
-    return fact.select(*S.build_fact_sales(raw).columns, *[f"{entity}_valid_from" for entity in daily])
+    keys = [c for c in fact.columns if c.endswith("_key") and c != "date_key"]
+    packed = fact.withColumns({k: F.unhex(k) for k in keys})
+    day = F.col("sale_dt").cast("string")
+    packed = packed.withColumn("_sale", _digest(*[F.col(f"{entity}_key") for entity in spans], F.coalesce(day, F.lit(""))))
+    wanted = F.explode(F.array(*[F.struct(F.lit(entity).alias("entity"), F.col(f"{entity}_key").alias("key")) for entity in spans])).alias("_of")
+    sales = packed.where("sale_dt is not null").select("_sale", "sale_dt", wanted)
+    sales = sales.select("_sale", _digest(F.col("_of.entity"), F.col("_of.key"), day).alias("_day"))
+    held = [
+        versions.select("key", "valid_from", F.explode("sale_days").alias("sale_dt")).select(
+            _digest(F.lit(entity), F.col("key"), day).alias("_day"), F.lit(entity).alias("entity"), "valid_from"
+        )
+        for entity, versions in spans.items()
+    ]
+    found = sales.join(reduce(DataFrame.unionByName, held), "_day").groupBy("_sale")
+    dates = {entity: f"{entity}_valid_from" for entity in spans}
+    found = found.agg(*[F.min(F.when(F.col("entity") == entity, F.col("valid_from"))).alias(d) for entity, d in dates.items()])
+    return packed.join(found, "_sale", "left").withColumns({k: _text_key(k) for k in keys}).select(*fact.columns, *dates.values())
 
 
 def build_versioned_star(raw: DataFrame, target: TableTarget) -> DataFrame:
     """Write ``dim_<entity>_versions`` for the five entities and ``fact_sales_versioned``;
     return every version's key, days, changed columns and number of sales."""
-    daily = {entity: materialize(daily_versions(raw, entity)) for entity in ENTITIES}
-    written = {entity: target.write(version_table(days, entity), f"dim_{entity}_versions") for entity, days in daily.items()}
-    target.write(versioned_fact(raw, daily), "fact_sales_versioned")
+    frequent = frequent_keys(raw)
+    spans = {entity: materialize(version_spans(raw, entity, frequent[entity])) for entity in ENTITIES}
+    written = {entity: target.write(version_table(found, entity), f"dim_{entity}_versions") for entity, found in spans.items()}
+    with shuffles_removed(raw.sparkSession):
+        target.write(versioned_fact(raw, spans), "fact_sales_versioned")
     parts = [
         versions.select(F.lit(entity).alias("entity"), F.col(f"{entity}_key").alias("entity_key"), "valid_from", "valid_to", "changed_columns", "sales_count")
         for entity, versions in written.items()

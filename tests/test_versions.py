@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from petstar import runs
 from petstar.functions.keys import hash_key
 from petstar.functions.parse import parse_date
-from petstar.plans.versions import ENTITIES
+from petstar.plans.versions import ENTITIES, frequent_keys, version_spans
 from petstar.sources.tables import read_table
 
 
@@ -59,3 +59,16 @@ def test_versions_equal_a_plain_search(spark, request, folder):
         held = fact.join(versions, [f"{entity}_key", f"{entity}_valid_from"])
         held = held.where(f"sale_dt >= {entity}_valid_from and (valid_to is null or sale_dt <= valid_to)")
         assert held.count() == fact.where("sale_dt is not null").count()
+
+
+def test_attributes_are_shuffled_once_and_frequent_keys_after_counting(spark, sf001):
+    raw = read_table(spark, sf001, "raw_mock_data")
+    plan = version_spans(raw, "customer", [])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+    store = raw.select(hash_key(ENTITIES["store"][0])).first()[0]
+    plain, counted = (version_spans(raw, "store", frequent).withColumn("sale_days", F.sort_array("sale_days")) for frequent in ([], [store]))
+    assert plain.exceptAll(counted).count() == 0 == counted.exceptAll(plain).count()
+
+    one_store = raw.withColumns({part: F.lit("same") for part in ENTITIES["store"][0]})
+    assert one_store.select(hash_key(ENTITIES["store"][0])).first()[0] in frequent_keys(one_store)["store"]
