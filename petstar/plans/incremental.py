@@ -38,9 +38,9 @@ def load_new_csv_files(raw: FileTable, lines: DataFrame) -> DataFrame:
     """
     spark = lines.sparkSession
     loaded = raw.loaded_files(spark).withColumnRenamed("raw_file", "file_name")
-    arrived = materialize(lines.select("file_name").distinct().join(loaded, "file_name", "left_anti"))
+    arrived = materialize(lines.select("file_name").distinct().join(F.broadcast(loaded), "file_name", "left_anti"))
     if not arrived.isEmpty():
-        raw.write_files(raw_from_csv_lines(lines.join(arrived, "file_name", "left_semi")))
+        raw.write_files(raw_from_csv_lines(lines.join(F.broadcast(arrived), "file_name", "left_semi")))
     return raw.read(spark)
 
 
@@ -55,9 +55,10 @@ class AppendableStar:
         return self.fact.read(spark) if name == "fact_sales" else self.dims[name].read(spark)
 
 
-def merge_batch(star: AppendableStar, batch: DataFrame) -> DataFrame:
+def merge_batch(star: AppendableStar, batch: DataFrame, in_file_order: bool = False) -> DataFrame:
     """Merge raw rows into the star: dimensions first (new keys only), then the
-    fact rows of source files the fact does not hold yet.
+    fact rows of source files the fact does not hold yet. ``in_file_order`` tells that the
+    batch has the rows of a file together.
 
     Returns table_name, rows_before, rows_inserted, rows_after per star table.
     """
@@ -67,7 +68,7 @@ def merge_batch(star: AppendableStar, batch: DataFrame) -> DataFrame:
     for name in DIMENSIONS:
         star.dims[name].insert_new_keys(S.BUILDERS[name](batch))
     fact = S.build_fact_sales(batch)
-    star.fact.append_new_files(fact.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in star.fact.schema.fields]))
+    star.fact.append_new_files(fact.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in star.fact.schema.fields]), in_file_order)
     rows = []
     for n in names:
         after = star.read(spark, n).count()
@@ -107,9 +108,15 @@ class IncrementalWarehouse:
         sales = self.star.fact.read(self.spark)
         for key, table in self.sums.items():
             known = table.loaded_files(self.spark)
-            missing = materialize(self.star.fact.loaded_files(self.spark).join(known, "source_file", "left_anti"))
+            missing = materialize(self.star.fact.loaded_files(self.spark).join(F.broadcast(known), "source_file", "left_anti"))
             if not missing.isEmpty():
-                table.write_files(M.sums_by_key(sales.join(missing, "source_file", "left_semi"), "source_file", key))
+                table.write_files(M.sums_by_key(sales.join(F.broadcast(missing), "source_file", "left_semi"), "source_file", key))
+
+    def unmerged(self) -> DataFrame:
+        """The raw rows of files that the sales fact does not hold. All star tables read them,
+        so only the names of files are sent around, never the rows."""
+        known = materialize(self.star.fact.loaded_files(self.spark).withColumnRenamed("source_file", "raw_file"))
+        return self.raw.read(self.spark).join(F.broadcast(known), "raw_file", "left_anti")
 
     def tables(self) -> StarTables:
         """The star as it is stored, with its sums."""
@@ -126,9 +133,7 @@ class IncrementalWarehouse:
         before = self._row_counts()
         if lines is not None:
             load_new_csv_files(self.raw, lines)
-        known = self.star.fact.loaded_files(self.spark).withColumnRenamed("source_file", "raw_file")
-        batch = self.raw.read(self.spark).join(known, "raw_file", "left_anti")
-        merge_batch(self.star, batch)
+        merge_batch(self.star, self.unmerged(), in_file_order=True)
         self._add_sums()
         M.run_marts_job(self.tables(), self.target)
         rows = [(*table, before[table], after) for table, after in self._row_counts().items()]

@@ -43,29 +43,35 @@ class FileTable:
     def loaded_files(self, spark: SparkSession) -> DataFrame:
         return self.read(spark).select(self.file_column).distinct()
 
-    def write_files(self, rows: DataFrame) -> None:
+    def write_files(self, rows: DataFrame, in_file_order: bool = False) -> None:
         """Replace the partitions of the files in ``rows`` (only those). Rows are brought
-        together by file, and a large file is split over several tasks."""
+        together by file, and a large file is split over several tasks.
+
+        With ``in_file_order``, rows are written where they are instead of being shuffled:
+        for tables whose rows of one file lie together. In others, that makes more and
+        smaller Parquet files.
+        """
+        rows = rows.select(*self.schema.fieldNames())
         (
-            rows.select(*self.schema.fieldNames())
-            .hint("rebalance", self.file_column)
+            (rows if in_file_order else rows.hint("rebalance", self.file_column))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "zstd")
             .partitionBy(self.file_column)
             .parquet(self.path)
         )
 
-    def append_new_files(self, rows: DataFrame) -> int:
+    def append_new_files(self, rows: DataFrame, in_file_order: bool = False) -> int:
         """Add the rows of files not yet in the table; returns the number of new files.
 
         The set of new files is decided once and stored, from the table as it is before
         the write (the write replaces partitions of the folder it reads).
         """
         loaded = self.loaded_files(rows.sparkSession)
-        new_files = materialize(rows.select(self.file_column).distinct().join(loaded, self.file_column, "left_anti"))
+        new_files = materialize(rows.select(self.file_column).distinct().join(F.broadcast(loaded), self.file_column, "left_anti"))
         count = new_files.count()
         if count:
-            self.write_files(rows.join(new_files, self.file_column, "left_semi"))
+            self.write_files(rows.join(F.broadcast(new_files), self.file_column, "left_semi"), in_file_order)
         return count
 
 

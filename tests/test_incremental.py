@@ -9,6 +9,7 @@ from petstar import runs
 from petstar.plans import incremental as I
 from petstar.plans import star as S
 from petstar.sinks.incremental import FileTable, KeyTable
+from petstar.sinks.tables import CatalogTarget
 from petstar.sources.schema import CSV_COLUMNS
 from petstar.sources.tables import read_table
 
@@ -73,3 +74,21 @@ def test_star_merge_inserts_new_keys_and_new_files_once(spark, tmp_path, odd):
     again = {r.table_name: r.rows_inserted for r in I.merge_batch(star, batch).collect()}
     assert set(again.values()) == {0}
 
+
+
+def test_new_raw_rows_are_found_and_written_without_a_shuffle(spark, tmp_path, sf001):
+    given = read_table(spark, sf001, "raw_mock_data")
+    warehouse = I.IncrementalWarehouse(spark, str(tmp_path / "tables"), CatalogTarget(root=str(tmp_path / "published")))
+    warehouse.raw.write_files(given, in_file_order=True)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables of any size
+    try:
+        rows = warehouse.unmerged()
+        assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert rows.count() == given.count()
+    assert rows.select(given.columns).exceptAll(given).count() == 0
+    I.merge_batch(warehouse.star, rows, in_file_order=True)
+    assert warehouse.star.fact.read(spark).count() == given.count()
+    assert warehouse.unmerged().isEmpty()
